@@ -36,19 +36,30 @@ def _constant(y: Column) -> Column:
     return F.array_max(y) == F.array_min(y)
 
 
-def acf_array(y: Column, max_lag: Column) -> Column:
-    """r_k = sum (x_t - m)(x_{t+k} - m) / sum (x_t - m)^2 for k = 0..max_lag, whole-series mean m."""
-    n = F.size(y)
-    mean = F.aggregate(y, F.lit(0.0), lambda acc, v: acc + v) / n
-    c = F.transform(y, lambda v: v - mean)
-    den = F.aggregate(c, F.lit(0.0), lambda acc, v: acc + v * v)
+def with_acf(series: DataFrame, key: str, max_lag, extra: list[str] | None = None) -> DataFrame:
+    """Add ``_n`` and ``_r``: r_k = sum (x_t - m)(x_{t+k} - m) / sum (x_t - m)^2 for k = 0..max_lag.
+
+    m is the whole-series mean. The centred array is materialised as a column
+    first, so each lag is one pass over it. A constant series gets nulls.
+    """
+    extra = extra or []
+    lag_col = max_lag if isinstance(max_lag, Column) else F.lit(max_lag)
+    n = F.size("y")
+    step1 = series.select(key, "y", *extra, n.alias("_n"),
+                          (F.aggregate("y", F.lit(0.0), lambda acc, v: acc + v) / n).alias("_m"))
+    step2 = step1.select(key, "y", *extra, "_n", F.transform("y", lambda v: v - F.col("_m")).alias("_c"))
+    step3 = step2.select(key, "y", *extra, "_n", "_c",
+                         F.aggregate("_c", F.lit(0.0), lambda acc, v: acc + v * v).alias("_den"))
+    c = F.col("_c")
     r = F.transform(
-        F.sequence(F.lit(0), max_lag),
+        F.sequence(F.lit(0), F.greatest(lag_col, F.lit(0))),
         lambda k: F.try_divide(
-            F.aggregate(F.sequence(F.lit(0), n - 1 - k), F.lit(0.0), lambda acc, t: acc + c[t] * c[t + k]), den
+            F.aggregate(F.sequence(F.lit(0), F.col("_n") - 1 - k), F.lit(0.0), lambda acc, t: acc + c[t] * c[t + k]),
+            F.col("_den"),
         ),
     )
-    return F.when(~_constant(y), r).otherwise(F.transform(F.sequence(F.lit(0), max_lag), lambda k: F.lit(None).cast("double")))
+    nulls = F.transform(F.sequence(F.lit(0), F.greatest(lag_col, F.lit(0))), lambda k: F.lit(None).cast("double"))
+    return step3.select(key, "y", *extra, "_n", F.when(~_constant(F.col("y")), r).otherwise(nulls).alias("_r"))
 
 
 def bands_array(r: Column, n: Column) -> Column:
@@ -67,9 +78,8 @@ def bands_array(r: Column, n: Column) -> Column:
 
 def acf(series: DataFrame, key: str, max_lag: int = 24) -> DataFrame:
     """Autocorrelation and 95% bands per series at lags 0..min(max_lag, n - 2)."""
-    n = F.size("y")
-    k = F.least(F.lit(max_lag), n - 2)
-    with_r = series.select(key, n.alias("_n"), acf_array(F.col("y"), k).alias("_r"))
+    k = F.least(F.lit(max_lag), F.size("y") - 2)
+    with_r = with_acf(series, key, k)
     with_b = with_r.select(key, "_r", bands_array(F.col("_r"), F.col("_n")).alias("_b"))
     return with_b.select(key, F.posexplode(F.arrays_zip(F.col("_r").alias("acf"), F.col("_b").alias("band")))).select(
         key, F.col("pos").cast("int").alias("lag"), F.col("col.acf").alias("acf"), F.col("col.band").alias("band")
@@ -78,9 +88,8 @@ def acf(series: DataFrame, key: str, max_lag: int = 24) -> DataFrame:
 
 def acf_pattern(series: DataFrame, key: str, max_lag: int = 24) -> DataFrame:
     """Label each series: noise, persistent, alternating, seasonal or moderate (first rule that holds)."""
-    n = F.size("y")
-    k = F.least(F.lit(max_lag), n - 2)
-    r = series.select(key, n.alias("_n"), acf_array(F.col("y"), k).alias("_r"))
+    k = F.least(F.lit(max_lag), F.size("y") - 2)
+    r = with_acf(series, key, k)
     r = r.select(key, "_r", bands_array(F.col("_r"), F.col("_n")).alias("_b"))
     sig = F.aggregate(
         F.arrays_zip(F.col("_r").alias("r"), F.col("_b").alias("b")),
@@ -115,8 +124,7 @@ def chi2_sf_even(x: Column, df: int) -> Column:
 
 def ljung_box(series: DataFrame, key: str, lags: int = 12, min_n: int = 14) -> DataFrame:
     """Ljung-Box Q up to ``lags`` and its chi-square p-value, for series with at least ``min_n`` points."""
-    n = F.size("y")
-    r = series.where(n >= min_n).select(key, n.alias("n"), acf_array(F.col("y"), F.lit(lags)).alias("_r"))
+    r = with_acf(series.where(F.size("y") >= min_n), key, lags).withColumnRenamed("_n", "n")
     q = (
         F.col("n")
         * (F.col("n") + 2)
@@ -232,12 +240,10 @@ def pacf(series: DataFrame, key: str, method: str = "ols", max_lag: int = 20) ->
 
 def temporal_features(series: DataFrame, key: str, min_len: int = 24) -> DataFrame:
     """mean, population std, lag-12 autocorrelation (0 if unavailable) and clipped seasonal strength."""
-    n = F.size("y")
-    mean = F.aggregate("y", F.lit(0.0), lambda a, v: a + v) / n
-    base = series.select(key, "y", n.alias("_n"), mean.alias("mean"))
+    r = with_acf(series, key, 12)
+    r = r.select(key, "_n", "_r", (F.aggregate("y", F.lit(0.0), lambda a, v: a + v) / F.col("_n")).alias("mean"), "y")
     var = F.aggregate("y", F.lit(0.0), lambda a, v: a + (v - F.col("mean")) * (v - F.col("mean"))) / F.col("_n")
-    r12 = acf_array(F.col("y"), F.lit(12))
-    acf12 = F.when((F.col("_n") - 2 >= 12) & ~_constant(F.col("y")), r12[12]).otherwise(F.lit(0.0))
-    feats = base.select(key, "mean", F.sqrt(var).alias("std"), F.coalesce(acf12, F.lit(0.0)).alias("acf12"))
+    acf12 = F.when((F.col("_n") - 2 >= 12) & ~_constant(F.col("y")), F.col("_r")[12]).otherwise(F.lit(0.0))
+    feats = r.select(key, "mean", F.sqrt(var).alias("std"), F.coalesce(acf12, F.lit(0.0)).alias("acf12"))
     strength = seasonal_strength(series, key, min_len).select(key, F.col("strength_b").alias("season_strength"))
     return feats.join(strength, key)
