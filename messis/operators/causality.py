@@ -26,12 +26,14 @@ def aligned_pairs(target: DataFrame, drivers: DataFrame, keys: list[str], time:
 _GRANGER_SCHEMA = "n bigint, f_stat double, p_f double, chi2 double, p_chi2 double, lag int"
 
 
-def granger_tests(pairs: DataFrame, group_keys: list[str], lags=range(1, 7), time: str = "month") -> DataFrame:
+def granger_tests(pairs: DataFrame, group_keys: list[str], lags=range(1, 7), time: str = "month",
+                  min_rows: int = 0) -> DataFrame:
     """SSR F and chi-square Granger tests of x on y for every group and lag.
 
     ``pairs``: (group_keys..., time, y, x). Lags count rows, not months.
     Statistics are null where a test fails (no residual degrees of freedom,
-    zero residual or a singular fit).
+    zero residual or a singular fit). Groups with ``min_rows`` rows or fewer
+    are skipped.
     """
     lags = list(lags)
     key_types = {f.name: f.dataType.simpleString() for f in pairs.schema.fields if f.name in group_keys}
@@ -39,6 +41,10 @@ def granger_tests(pairs: DataFrame, group_keys: list[str], lags=range(1, 7), tim
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time)
+        if len(pdf) <= min_rows:
+            return pd.DataFrame({c: [] for c in [*group_keys, "lag", "n", "f_stat", "p_f", "chi2", "p_chi2"]}).astype(
+                {"lag": "int32", "n": "int64", "f_stat": "float64", "p_f": "float64", "chi2": "float64", "p_chi2": "float64"}
+            )
         y = pdf["y"].to_numpy(dtype=float)
         x = pdf["x"].to_numpy(dtype=float)
         rows = granger_one(y, x, lags)

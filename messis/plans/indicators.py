@@ -179,3 +179,26 @@ def seasonally_adjusted_lag_correlation(spark: SparkSession, data_dir: str) -> D
     """Lag correlation (0..12) of seasonally adjusted D with each indicator."""
     demand, ind, _ = demand_and_indicators(spark, data_dir)
     return correlation.lag_correlation(seasonally_adjusted_demand(demand), ind, max_lag=12)
+
+
+def granger_drivers_by_type(spark: SparkSession, data_dir: str, top: int = 6, alpha: float = 0.05) -> DataFrame:
+    """Up to six leading indicators per product type by Granger chi-square test, with their best lag.
+
+    The type series are monthly totals of current invoice lines; each (type,
+    indicator) pair with more than 11 common months is tested at lags 1..6.
+    """
+    from messis.operators.profile import sum_or_zero
+    from messis.sources.invoices import current_lines, with_utc_calendar
+
+    lines = with_utc_calendar(current_lines(read_table(spark, data_dir, "invoice_lines")))
+    target = (
+        lines.where(F.col("tipo").isNotNull())
+        .groupBy("tipo", "month")
+        .agg(sum_or_zero("qcom").alias("y"))
+    )
+    ind = indicator_values(read_table(spark, data_dir, "indicator_feed"))
+    pairs = causality.aligned_pairs(target, ind, keys=["tipo"], time="month", target_value="y")
+    tests = causality.granger_tests(pairs, ["tipo", "measure"], lags=range(1, 7), min_rows=11)
+    return causality.granger_drivers(tests, "tipo", "measure", alpha=alpha, top=top).select(
+        "tipo", "measure", "best_lag", "p_min", "rank"
+    )
