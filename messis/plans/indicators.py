@@ -202,3 +202,56 @@ def granger_drivers_by_type(spark: SparkSession, data_dir: str, top: int = 6, al
     return causality.granger_drivers(tests, "tipo", "measure", alpha=alpha, top=top).select(
         "tipo", "measure", "best_lag", "p_min", "rank"
     )
+
+
+def driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per indicator summarising how it moves with and leads total demand.
+
+    Combines the Pearson ranking, the strongest lagged correlation (0..12),
+    the strongest cross-correlation, the Granger screen (lags 1..4) and optimal
+    lag (1..8), the VAR orders chosen by AIC and BIC, and how many of its lags
+    the stepwise selection kept.
+    """
+    demand, ind, _ = demand_and_indicators(spark, data_dir)
+    rank = correlation.correlation_ranking(demand, ind, 0.4).select(
+        "measure", F.col("r").alias("pearson_r"), F.col("rank").alias("pearson_rank"),
+        F.col("selected").alias("pearson_selected"),
+    )
+    lagc = correlation.lag_correlation(demand, ind, 12).where(F.col("pearson").isNotNull())
+    best_lag = lagc.groupBy("measure").agg(F.min(F.struct(-F.abs("pearson"), "lag", "pearson")).alias("_b")).select(
+        "measure", F.col("_b.lag").alias("best_corr_lag"), F.col("_b.pearson").alias("best_corr")
+    )
+    ccf = correlation.cross_correlation(demand, ind, 12, 0.3).where(F.col("ccf").isNotNull())
+    best_ccf = ccf.groupBy("measure").agg(F.min(F.struct(-F.abs("ccf"), "lag", "ccf")).alias("_b")).select(
+        "measure", F.col("_b.lag").alias("best_ccf_lag"), F.col("_b.ccf").alias("best_ccf")
+    )
+    pairs = causality.aligned_pairs(demand, ind, keys=[], time="month", target_value="demand")
+    tests = causality.granger_tests(pairs, ["measure"], lags=range(1, 9))
+    screen = causality.granger_screen(tests, max_lag=4, alpha=0.1).select(
+        "measure", F.col("kept").alias("granger_kept"), F.col("min_p").alias("granger_min_p_1_4")
+    )
+    optimal = causality.granger_optimal_lag(tests).select(
+        "measure", F.col("best_lag").alias("granger_best_lag"), F.col("p_f").alias("granger_best_p")
+    )
+    var = causality.var_order(pairs, key="measure", max_order=6)
+    orders = var.groupBy("measure").agg(
+        F.max(F.when(F.col("best_aic"), F.col("order"))).alias("var_order_aic"),
+        F.max(F.when(F.col("best_bic"), F.col("order"))).alias("var_order_bic"),
+    )
+    rfe = rfe_lags(spark, data_dir).where("selected").select(
+        F.regexp_extract("feature", r"^(.*)_lag\d+$", 1).alias("measure")
+    ).groupBy("measure").agg(F.count("*").alias("rfe_lags_kept"))
+    out = rank
+    for part in (best_lag, best_ccf, screen, optimal, orders, rfe):
+        out = out.join(part, "measure", "left")
+    return out.withColumn("rfe_lags_kept", F.coalesce("rfe_lags_kept", F.lit(0)).cast("bigint"))
+
+
+def driver_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the indicator report; with ``output_dir`` write it there as Parquet (overwrite)."""
+    report = driver_report(spark, data_dir)
+    if output_dir:
+        path = f"{output_dir.rstrip('/')}/driver_report"
+        report.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return report
