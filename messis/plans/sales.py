@@ -45,7 +45,8 @@ def commodity_category(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = _invoices(spark, data_dir)
     labels = F.array(*[F.lit(label) for _, label in COMMODITY_RULES])
     agg = inv.groupBy("cod").agg(F.min(commodity_rank("xprod")).alias("_r"), F.count("*").alias("lines"))
-    return agg.select("cod", F.element_at(labels, F.col("_r")).alias("category"), "lines")
+    label = F.when(F.col("_r").isNotNull(), F.element_at(labels, F.col("_r")))
+    return agg.select("cod", label.alias("category"), "lines")
 
 
 def product_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
