@@ -10,12 +10,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from messis.functions.distributions import f_sf, qtukey, tukey_sf
 from messis.operators.profile import attach_scalars
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def f_upper_tail(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     """P(F > f) for F(d1, d2), element-wise."""
     return pd.Series(
@@ -24,7 +25,7 @@ def f_upper_tail(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def studentized_range_upper_tail(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
     """P(Q > q) for the studentized range with k groups and df degrees of freedom."""
     return pd.Series(
@@ -33,7 +34,7 @@ def studentized_range_upper_tail(q: pd.Series, k: pd.Series, df: pd.Series) -> p
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def studentized_range_quantile(p: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
     """Quantile of the studentized range, element-wise (cached per distinct (p, k, df))."""
     cache: dict = {}
