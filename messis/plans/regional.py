@@ -141,3 +141,17 @@ def regional_enrichment_job(spark: SparkSession, data_dir: str, output_dir: str
         write_parquet(enriched, f"{output_dir.rstrip('/')}/enriched_sales")
         return spark.read.parquet(f"{output_dir.rstrip('/')}/enriched_sales")
     return enriched
+
+
+def indicator_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator feed lines whose date does not parse, set aside with their text."""
+    from messis.sources.indicators import quarantined_lines
+
+    return quarantined_lines(read_table(spark, data_dir, "indicator_feed"))
+
+
+def indicator_repeated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months given on more than one line of a feed, with the line numbers."""
+    from messis.sources.indicators import repeated_months
+
+    return repeated_months(read_table(spark, data_dir, "indicator_feed"))
