@@ -71,32 +71,30 @@ def most_frequent(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """Per column: Spark type, rows, nulls, exact distinct count and value range as text."""
-    aggs = [F.count("*").alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    """Per column: Spark type, rows, nulls, exact distinct count and value range as text.
+
+    Each column is profiled by its own aggregate over a one-column projection,
+    so every branch reads a single Parquet column and the distinct count is a
+    plain two-phase aggregate; the branches are unioned into one job.
+    """
+    parts = []
+    for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count_if(c.isNull()).alias(f"_n{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).cast("string").alias(f"_lo{i}"),
-            F.max(c).cast("string").alias(f"_hi{i}"),
-        ]
-    one = df.agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
+        parts.append(
+            df.select(c.alias("v")).agg(
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("_rows").alias("rows"),
-                F.col(f"_n{i}").cast("bigint").alias("nulls"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
-                F.col(f"_lo{i}").alias("min_value"),
-                F.col(f"_hi{i}").alias("max_value"),
+                F.count("*").alias("rows"),
+                F.count_if(F.col("v").isNull()).cast("bigint").alias("nulls"),
+                F.count_distinct("v").cast("bigint").alias("distinct_values"),
+                F.min("v").cast("string").alias("min_value"),
+                F.max("v").cast("string").alias("max_value"),
             )
-            for i, f in enumerate(df.schema.fields)
-        ]
-    )
-    return one.select(F.explode(cells).alias("c")).select("c.*")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def histogram(values: DataFrame, value: str, width: float = 500.0) -> DataFrame:

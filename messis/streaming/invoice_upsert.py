@@ -1,73 +1,44 @@
 """Monthly branch-product totals over a stream of invoice lines, upserted per micro-batch.
 
-The stream keeps the latest version of every line in Spark's state store
-(``applyInPandasWithState`` keyed by ``line_id``). When a newer version of a
-line arrives (a correction, or a line that arrives months late) the state emits
-a delta: the old version's quantity and line count are retracted from its
-(branch, product, month) and the new version's are added. Exact re-deliveries
-and older versions emit nothing.
-
-Each micro-batch's deltas are summed per (branch, product, month) and merged
-into the totals table, which is written as a new version folder named after
-the batch id. A version becomes visible only when its commit marker is
-written, so a batch that is re-run after a failure rewrites the same version
-from the same predecessor: a stopped and restarted stream ends with the same
-table as an uninterrupted one, without double counting. Progress and state
-live in the checkpoint folder.
+Each micro-batch is merged with DataFrame operations only (no per-key Python):
+
+1. the batch is reduced to the newest version of each line (one aggregation by
+   line id, so re-deliveries inside the batch collapse map-side);
+2. it is joined with the current-lines state by line id; a version replaces
+   the stored one only when its ``received_at`` is later, so exact
+   re-deliveries and stale versions change nothing;
+3. replaced versions are retracted from, and new versions added to, their
+   (branch, product, month) totals as signed deltas;
+4. the new state and the new totals are written as version folders named after
+   the batch id, and a commit marker makes the version visible.
+
+A batch re-run after a failure reads the same predecessor version and rewrites
+the same folders, so a stopped and restarted stream ends with the same table as
+an uninterrupted one, without double counting. Stream progress lives in the
+checkpoint folder; state and totals live in the table folder.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from messis.functions.dates import utc_month
 
-STATE_SCHEMA = "received_at timestamp, codfil string, cod string, month date, qcom double"
-DELTA_SCHEMA = "codfil string, cod string, month date, d_qty double, d_lines bigint"
+STATE_SCHEMA = "line_id bigint, received_at timestamp, codfil string, cod string, month date, qcom double"
 TOTALS_SCHEMA = "codfil string, cod string, month date, qty double, lines bigint"
 
 
-def _latest_version(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = None
-    for pdf in pdfs:
-        row = pdf.sort_values("received_at").iloc[-1]
-        if newest is None or row["received_at"] > newest["received_at"]:
-            newest = row
-    if newest is None:
-        return
-    rows = []
-    if state.exists:
-        old_ts, old_fil, old_cod, old_month, old_q = state.get
-        if pd.Timestamp(newest["received_at"]) <= pd.Timestamp(old_ts):
-            return
-        rows.append((old_fil, old_cod, old_month, -(old_q if old_q is not None and not pd.isna(old_q) else 0.0), -1))
-    q = newest["qcom"]
-    q = None if q is None or pd.isna(q) else float(q)
-    state.update((newest["received_at"], newest["codfil"], newest["cod"], newest["month"], q))
-    rows.append((newest["codfil"], newest["cod"], newest["month"], q if q is not None else 0.0, 1))
-    yield pd.DataFrame(rows, columns=["codfil", "cod", "month", "d_qty", "d_lines"])
-
-
-def line_deltas(stream: DataFrame) -> DataFrame:
-    """Streaming deltas of (branch, product, month) quantity and line count from line versions."""
-    rows = stream.select(
-        "line_id", "received_at", "codfil", "cod", utc_month("dh_emi").alias("month"), F.col("qcom").cast("double")
-    )
-    return rows.groupBy("line_id").applyInPandasWithState(
-        _latest_version, DELTA_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
-    )
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs, jvm = _fs(spark, table_dir)
     if not fs.exists(path):
         return []
     out = []
@@ -79,56 +50,84 @@ def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def _mark_committed(spark: SparkSession, version_dir: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(version_dir, "_COMMITTED")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, True).close()
+    path, fs, jvm = _fs(spark, version_dir)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_COMMITTED"), True).close()
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def _version(spark: SparkSession, table_dir: str, version: int | None, part: str, schema: str) -> DataFrame:
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(table_dir, f"v={version}", part))
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed totals, keys whose lines all moved away left out."""
+    """The latest committed totals."""
     versions = _committed_versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    df = spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(table_dir, f"v={versions[-1]}"))
-    return df.where(F.col("lines") > 0)
+    return _version(spark, table_dir, versions[-1] if versions else None, "totals", TOTALS_SCHEMA)
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """The newest version of each line in a set of invoice rows, reduced to what the totals need."""
+    latest = rows.groupBy("line_id").agg(
+        F.max(F.struct("received_at", "codfil", "cod", utc_month("dh_emi").alias("month"), F.col("qcom").cast("double").alias("qcom")))
+        .alias("_v")
+    )
+    return latest.select("line_id", "_v.received_at", "_v.codfil", "_v.cod", "_v.month", "_v.qcom")
+
+
+def merge_versions(state: DataFrame, totals: DataFrame, batch: DataFrame):
+    """Merge a batch of invoice rows into (state, totals); returns the new (state, totals)."""
+    new = newest_versions(batch).alias("n")
+    old = state.alias("o")
+    joined = new.join(old, F.col("n.line_id") == F.col("o.line_id"), "left")
+    changed = joined.where(F.col("o.line_id").isNull() | (F.col("n.received_at") > F.col("o.received_at")))
+    added = changed.select(
+        F.col("n.codfil").alias("codfil"), F.col("n.cod").alias("cod"), F.col("n.month").alias("month"),
+        F.coalesce(F.col("n.qcom"), F.lit(0.0)).alias("d_qty"), F.lit(1).alias("d_lines"),
+    )
+    removed = changed.where(F.col("o.line_id").isNotNull()).select(
+        F.col("o.codfil").alias("codfil"), F.col("o.cod").alias("cod"), F.col("o.month").alias("month"),
+        (-F.coalesce(F.col("o.qcom"), F.lit(0.0))).alias("d_qty"), F.lit(-1).alias("d_lines"),
+    )
+    change = added.unionByName(removed).groupBy("codfil", "cod", "month").agg(
+        F.sum("d_qty").alias("d_qty"), F.sum("d_lines").alias("d_lines")
+    )
+    new_totals = totals.join(change, ["codfil", "cod", "month"], "full_outer").select(
+        "codfil",
+        "cod",
+        "month",
+        (F.coalesce("qty", F.lit(0.0)) + F.coalesce("d_qty", F.lit(0.0))).alias("qty"),
+        (F.coalesce("lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("bigint").alias("lines"),
+    ).where(F.col("lines") > 0)
+    updates = changed.select(F.col("n.line_id").alias("line_id"), "n.received_at", "n.codfil", "n.cod", "n.month", "n.qcom")
+    kept = state.join(updates.select("line_id"), "line_id", "left_anti")
+    return kept.unionByName(updates), new_totals
 
 
 def _merge_batch(table_dir: str):
-    def merge(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         earlier = [v for v in _committed_versions(spark, table_dir) if v < batch_id]
-        change = deltas.groupBy("codfil", "cod", "month").agg(
-            F.sum("d_qty").alias("d_qty"), F.sum("d_lines").alias("d_lines")
-        )
-        if earlier:
-            prev = spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(table_dir, f"v={earlier[-1]}"))
-        else:
-            prev = spark.createDataFrame([], TOTALS_SCHEMA)
-        merged = prev.join(change, ["codfil", "cod", "month"], "full_outer").select(
-            "codfil",
-            "cod",
-            "month",
-            (F.coalesce("qty", F.lit(0.0)) + F.coalesce("d_qty", F.lit(0.0))).alias("qty"),
-            (F.coalesce("lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("bigint").alias("lines"),
-        ).where(F.col("lines") > 0)
+        prev = earlier[-1] if earlier else None
+        state = _version(spark, table_dir, prev, "state", STATE_SCHEMA)
+        totals = _version(spark, table_dir, prev, "totals", TOTALS_SCHEMA)
+        new_state, new_totals = merge_versions(state, totals, batch)
         target = os.path.join(table_dir, f"v={batch_id}")
-        merged.write.mode("overwrite").parquet(target)
+        new_state.write.mode("overwrite").parquet(os.path.join(target, "state"))
+        new_totals.write.mode("overwrite").parquet(os.path.join(target, "totals"))
         _mark_committed(spark, target)
 
     return merge
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def run_monthly_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every invoice file in ``source_dir`` that the checkpoint has not seen yet, then return the totals.
+    """Process every invoice file in ``source_dir`` the checkpoint has not seen, then return the totals.
 
     Runs with ``availableNow``, so it stops when the source is drained; calling
     it again after new files land (or after an interruption) resumes from the
@@ -139,16 +138,14 @@ def run_monthly_upsert(spark: SparkSession, source_dir: str, table_dir: str, che
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not source_dir.rstrip("/").endswith(".parquet") or _is_dir(spark, source_dir):
+    if _is_dir(spark, source_dir):
         stream = reader.parquet(source_dir)
     else:
         # a single file is read through a one-file glob, which the file stream source accepts
         path = source_dir.rstrip("/")
         stream = reader.parquet(path[:-1] + "[" + path[-1] + "]")
     query = (
-        line_deltas(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_merge_batch(table_dir))
+        stream.writeStream.foreachBatch(_merge_batch(table_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
