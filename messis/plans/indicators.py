@@ -9,11 +9,12 @@ is the aggregation of the sales table into D, which Spark combines map-side.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from messis.functions.stl import stl_batch
 from messis.operators import causality, correlation
+from messis.operators.window import interpolate_linear
 from messis.operators.panel import calendar, total_monthly_demand
 from messis.sources.indicators import indicator_values
 from messis.sources.tables import read_table
@@ -84,34 +85,8 @@ def indicator_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     last value repeats. ``interpolated`` tells which values were filled.
     """
     long = indicator_long_over_sales_months(spark, data_dir)
-    w = Window.partitionBy("variable").orderBy("month")
-    before = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(0, Window.unboundedFollowing)
-    pos = F.row_number().over(w)
-    df = long.withColumn("_pos", pos).withColumn("_vp", F.when(F.col("value").isNotNull(), F.col("_pos")))
-    df = df.select(
-        "variable",
-        "month",
-        "value",
-        F.last("value", ignorenulls=True).over(before).alias("_prev"),
-        F.last("_vp", ignorenulls=True).over(before).alias("_prev_pos"),
-        F.first("value", ignorenulls=True).over(after).alias("_next"),
-        F.first("_vp", ignorenulls=True).over(after).alias("_next_pos"),
-        "_pos",
-    )
-    between = F.col("_prev") + (F.col("_next") - F.col("_prev")) * (F.col("_pos") - F.col("_prev_pos")) / (
-        F.col("_next_pos") - F.col("_prev_pos")
-    )
-    filled = F.when(F.col("_next").isNotNull() & F.col("_prev").isNotNull(), between).when(
-        F.col("_next").isNull(), F.col("_prev")
-    )
-    value = F.coalesce(F.col("value"), filled)
-    return df.select(
-        F.col("variable").alias("measure"),
-        "month",
-        value.alias("value"),
-        (F.col("value").isNull() & value.isNotNull()).alias("interpolated"),
-    )
+    filled = interpolate_linear(long, "variable", "month", "value")
+    return filled.select(F.col("variable").alias("measure"), "month", "value", "interpolated")
 
 
 def indicator_lag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

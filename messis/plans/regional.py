@@ -7,11 +7,12 @@ their measured size is under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from messis.functions.dates import month_from_parts
 from messis.operators.profile import sum_or_zero
+from messis.operators.window import shortest_cover
 from messis.sources import credit, crops
 from messis.sources.indicators import parse_indicator_feed
 from messis.sources.invoices import current_lines
@@ -80,15 +81,9 @@ def main_crops_per_municipality(spark: SparkSession, data_dir: str, cover: float
     codes = selling.where(F.col("cod_ibge").isNotNull()).select("cod_ibge").distinct()
     kept = sheet.where(F.col("quant_produzida_t").isNotNull()).join(codes, "cod_ibge", "left_semi")
     shares = kept.groupBy("municipio", "produto").agg(F.avg("percentual_utilizado").alias("share"))
-    w = Window.partitionBy("municipio").orderBy(F.col("share").desc(), F.col("produto"))
-    ranked = shares.select(
-        "municipio",
-        "produto",
-        F.row_number().over(w).cast("int").alias("rank"),
-        "share",
-        F.sum("share").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative"),
+    return shortest_cover(shares, "municipio", "produto", "share", cover).select(
+        "municipio", "produto", "rank", "share", "cumulative"
     )
-    return ranked.where((F.col("cumulative") - F.col("share")) <= cover)
 
 
 def state_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
