@@ -35,7 +35,7 @@ def label_branches(lines: DataFrame, k: int = 3) -> DataFrame:
 
 def cluster_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three branch groups by line-quantity profile (mean, spread, count)."""
-    lines = current_lines(read_table(spark, data_dir, "invoice_lines"))
+    lines = current_lines(read_table(spark, data_dir, "invoice_lines"), columns=["codfil", "qcom"])
     return label_branches(lines, 3)
 
 

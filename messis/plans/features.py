@@ -21,7 +21,9 @@ def inverse_frequency_weights(df: DataFrame, key: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch cluster, rarity weight, lags 1/2/3/7 and rolling means 3/7 per (branch, product, month)."""
-    lines = with_utc_calendar(current_lines(read_table(spark, data_dir, "invoice_lines"))).where(
+    lines = with_utc_calendar(
+        current_lines(read_table(spark, data_dir, "invoice_lines"), columns=["dh_emi", "codfil", "cod", "qcom"])
+    ).where(
         F.col("qcom").isNotNull()
     )
     monthly = lines.groupBy("codfil", "cod", "month").agg(F.sum("qcom").alias("y"))

@@ -165,7 +165,7 @@ def granger_drivers_by_type(spark: SparkSession, data_dir: str, top: int = 6, al
     from messis.operators.profile import sum_or_zero
     from messis.sources.invoices import current_lines, with_utc_calendar
 
-    lines = with_utc_calendar(current_lines(read_table(spark, data_dir, "invoice_lines")))
+    lines = with_utc_calendar(current_lines(read_table(spark, data_dir, "invoice_lines"), columns=["dh_emi", "tipo", "qcom"]))
     target = (
         lines.where(F.col("tipo").isNotNull())
         .groupBy("tipo", "month")

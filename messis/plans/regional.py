@@ -65,8 +65,8 @@ def indicator_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _resolved_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = current_lines(read_table(spark, data_dir, "invoice_lines"))
+def _resolved_current_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    lines = current_lines(read_table(spark, data_dir, "invoice_lines"), columns=columns)
     return resolve_places(lines, read_table(spark, data_dir, "place_aliases"), read_table(spark, data_dir, "gazetteer"))
 
 
@@ -93,7 +93,7 @@ def state_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     joined at that grain, so a municipality's credit is never multiplied by its
     number of sales lines.
     """
-    lines = _resolved_current_lines(spark, data_dir)
+    lines = _resolved_current_lines(spark, data_dir, columns=["ano", "mes", "xmun", "qcom"])
     lines = lines.withColumn("month", month_from_parts("ano", "mes")).where(
         F.col("month").isNotNull() & F.col("cod_ibge").isNotNull() & F.col("uf_oficial").isNotNull()
     )
@@ -109,7 +109,9 @@ def state_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current invoice lines with resolved place, monthly credit and five regional crop prices."""
-    lines = _resolved_current_lines(spark, data_dir).withColumn("data", month_from_parts("ano", "mes"))
+    lines = _resolved_current_lines(
+        spark, data_dir, columns=["ano", "mes", "cod", "codfil", "xmun", "tipo", "qcom"]
+    ).withColumn("data", month_from_parts("ano", "mes"))
     records = credit.credit_records(read_table(spark, data_dir, "credit_pages"))
     totals = (
         records.withColumn("data", month_from_parts("AnoEmissao", "MesEmissao"))

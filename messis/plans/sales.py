@@ -21,9 +21,10 @@ def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Current invoice lines with their UTC emission date ``ds`` and ``month``."""
-    return with_utc_calendar(current_lines(_invoices(spark, data_dir)))
+    cols = None if columns is None else ["dh_emi", *columns]
+    return with_utc_calendar(current_lines(_invoices(spark, data_dir), columns=cols))
 
 
 def invoice_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def dense_product_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_describe_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of current line quantities per product type."""
-    lines = current_lines(_invoices(spark, data_dir)).where(F.col("tipo").isNotNull())
+    lines = current_lines(_invoices(spark, data_dir), columns=["tipo", "qcom"]).where(F.col("tipo").isNotNull())
     return profile.describe_by(lines, ["tipo"], "qcom")
 
 
@@ -72,7 +73,7 @@ def approx_quantiles_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch: count, mean and sample std of current line quantities, and its most frequent name."""
-    lines = current_lines(_invoices(spark, data_dir))
+    lines = current_lines(_invoices(spark, data_dir), columns=["codfil", "qcom", "xfantemit"])
     prof = profile.entity_profile(lines, "codfil", "qcom")
     names = profile.most_frequent(lines, "codfil", "xfantemit", "name")
     return prof.join(names, "codfil", "left").select(
@@ -91,7 +92,7 @@ def invoice_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand by product type and calendar month: total over years, mean per year, years."""
-    lines = current(spark, data_dir).where(F.col("tipo").isNotNull())
+    lines = current(spark, data_dir, ["tipo", "qcom"]).where(F.col("tipo").isNotNull())
     yearly = lines.groupBy("tipo", F.year("ds").alias("year"), F.month("ds").alias("calendar_month")).agg(
         profile.sum_or_zero("qcom").alias("t")
     )
@@ -135,7 +136,7 @@ def history_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products with their monthly totals."""
-    lines = current(spark, data_dir)
+    lines = current(spark, data_dir, ["cod", "qcom"])
     monthly = lines.groupBy("cod", "month").agg(profile.sum_or_zero("qcom").alias("qty"))
     top = profile.top_entities(monthly, "cod", "qty", 10)
     return monthly.join(F.broadcast(top), "cod").select("rank", "cod", "month", "qty", "total")
@@ -143,7 +144,7 @@ def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest branches with their quantity per product."""
-    lines = current_lines(_invoices(spark, data_dir))
+    lines = current_lines(_invoices(spark, data_dir), columns=["codfil", "cod", "qcom"])
     per_product = lines.groupBy("codfil", "cod").agg(profile.sum_or_zero("qcom").alias("qty"))
     top = profile.top_entities(per_product, "codfil", "qty", 5)
     return per_product.join(F.broadcast(top), "codfil").select("rank", "codfil", "cod", "qty", "total")
@@ -159,7 +160,7 @@ def type_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     Moments are aggregated per type and joined back, so a dominant type does
     not pile into one window partition.
     """
-    lines = current(spark, data_dir)
+    lines = current(spark, data_dir, ["cod", "tipo", "qcom"])
     types = _product_type(lines)
     monthly = lines.groupBy("cod", "month").agg(profile.sum_or_zero("qcom").alias("y")).join(types, "cod")
     moments = monthly.groupBy("tipo").agg(F.avg("y").alias("_m"), F.stddev_pop("y").alias("_s"))
@@ -169,7 +170,7 @@ def type_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_product_shares(spark: SparkSession, data_dir: str, recent: int = 6) -> DataFrame:
     """Each product's share of its type's mean demand over the last ``recent`` panel months."""
-    lines = current(spark, data_dir)
+    lines = current(spark, data_dir, ["cod", "tipo", "qcom"])
     types = _product_type(lines)
     months = sorted(r[0] for r in lines.select("month").distinct().collect())
     last = months[-recent:]

@@ -32,7 +32,7 @@ def month_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commodity_price_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = 6) -> DataFrame:
     """Each commodity's monthly quantity against its own mean price 0..6 months earlier."""
-    lines = with_utc_calendar(current_lines(read_table(spark, data_dir, "invoice_lines")))
+    lines = with_utc_calendar(current_lines(read_table(spark, data_dir, "invoice_lines"), columns=["dh_emi", "xprod", "qcom"]))
     qty = (
         lines.withColumn("commodity", commodity_of("xprod"))
         .where(F.col("commodity").isNotNull())

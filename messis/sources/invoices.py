@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from messis.functions.dates import utc_date, utc_month
 
 
-def current_lines(invoices: DataFrame, key: str = "line_id", version: str = "received_at") -> DataFrame:
+def current_lines(invoices: DataFrame, key: str = "line_id", version: str = "received_at",
+                  columns: list[str] | None = None) -> DataFrame:
     """One row per line: the version with the greatest ``received_at``.
 
     Exact re-deliveries collapse and a correction replaces the earlier version.
@@ -16,7 +17,12 @@ def current_lines(invoices: DataFrame, key: str = "line_id", version: str = "rec
     is unique. This is a single aggregation by line id, with map-side
     combining, so re-deliveries are merged before the shuffle.
     The result is idempotent: applying it to its own output changes nothing.
+    ``columns`` keeps only the columns a caller needs, so the scan and the
+    shuffle carry nothing else.
     """
+    if columns is not None:
+        keep = [key, version] + [c for c in columns if c not in (key, version)]
+        invoices = invoices.select(*keep)
     others = [c for c in invoices.columns if c not in (key, version)]
     latest = invoices.groupBy(key).agg(F.max(F.struct(version, *others)).alias("_v"))
     return latest.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in invoices.columns])
