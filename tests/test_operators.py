@@ -125,3 +125,17 @@ def test_credit_pages_accept_latest_complete_attempt(spark):
     status = {r.request_key: r.status for r in credit.key_status(df).collect()}
     assert status == {"1": "ok", "2": "empty", "3": "failed", "4": "ok"}
     assert credit.failed_pages(df).count() == 2
+
+
+def test_apply_per_series_sees_ordered_series(spark):
+    from messis.operators.udf import apply_per_series, with_features
+
+    df = spark.createDataFrame([("a", 3, 1.0), ("a", 1, 5.0), ("a", 2, 2.0), ("b", 1, 7.0)], "k string, t int, y double")
+
+    def first_value(pdf):
+        return pdf.head(1)[["k", "y"]]
+
+    got = {r.k: r.y for r in apply_per_series(df, ["k"], "t", first_value, "k string, y double").collect()}
+    assert got == {"a": 5.0, "b": 7.0}
+    doubled = with_features(df, y2=lambda d: d["y"] * 2)
+    assert sorted(r.y2 for r in doubled.collect()) == [2.0, 4.0, 10.0, 14.0]
