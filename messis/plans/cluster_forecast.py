@@ -116,7 +116,18 @@ def allocate(cluster_fc: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
+# One chain per (session, data folder): the three queries below share it.
+_RUNS: dict = {}
+
+
 def _run(spark: SparkSession, data_dir: str):
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _RUNS:
+        _RUNS[key] = _build(spark, data_dir)
+    return _RUNS[key]
+
+
+def _build(spark: SparkSession, data_dir: str):
     sales = read_table(spark, data_dir, "product_sales")
     panel = dense_panel(sales)
     clusters = product_clusters(spark, data_dir)
