@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from messis.session import checkpoint_root
+from messis.session import work_folder
 from messis.streaming.invoice_upsert import run_monthly_upsert
 
 
@@ -16,6 +14,6 @@ def invoice_stream_monthly_upsert(spark: SparkSession, data_dir: str, work_dir:
     The totals table and the stream checkpoint live under ``work_dir``, or
     under a fresh folder in the session's checkpoint directory.
     """
-    root = work_dir or f"{(checkpoint_root(spark) or '/tmp').rstrip('/')}/invoice-upsert-{uuid.uuid4().hex}"
+    root = work_dir or work_folder(spark, "invoice-upsert")
     source = f"{data_dir.rstrip('/')}/invoice_lines.parquet"
     return run_monthly_upsert(spark, source, f"{root}/totals", f"{root}/checkpoint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,3 +39,14 @@ def scratch_path(spark: SparkSession, name: str) -> str | None:
     if not root:
         return None
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's state: under the shared checkpoint folder when the session
+    names one; a machine-local temporary folder only for a local-mode session."""
+    path = scratch_path(spark, name)
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"{name}-")
+    raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output folder")
