@@ -4,18 +4,18 @@ Each micro-batch is merged with DataFrame operations only (no per-key Python):
 
 1. the batch is reduced to the newest version of each line (one aggregation by
    line id, so re-deliveries inside the batch collapse map-side);
-2. it is joined with the current-lines state by line id; a version replaces
+2. it is looked up in the current-lines state by line id; a version replaces
    the stored one only when its ``received_at`` is later, so exact
    re-deliveries and stale versions change nothing;
-3. replaced versions are retracted from, and new versions added to, their
-   (branch, product, month) totals as signed deltas;
-4. the new state and the new totals are written as version folders named after
-   the batch id, and a commit marker makes the version visible.
-
-A batch re-run after a failure reads the same predecessor version and rewrites
-the same folders, so a stopped and restarted stream ends with the same table as
-an uninterrupted one, without double counting. Stream progress lives in the
-checkpoint folder; state and totals live in the table folder.
+3. only the emission months of new and replaced versions are rewritten: the
+   state and the totals are tables partitioned by month, overwritten per
+   touched month, and the totals of a touched month are recomputed from its
+   merged state. Late lines touch their own (old) month, whatever the delay.
+
+Both steps are idempotent, so a batch re-run after a failure, or a stream
+stopped and restarted from its checkpoint, ends with the same tables as an
+uninterrupted run. The work per batch grows with the months it touches, not
+with the whole history.
 """
 
 from __future__ import annotations
@@ -37,38 +37,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    path, fs, jvm = _fs(spark, table_dir)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _mark_committed(spark: SparkSession, version_dir: str) -> None:
-    path, fs, jvm = _fs(spark, version_dir)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_COMMITTED"), True).close()
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     p, fs, _ = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _version(spark: SparkSession, table_dir: str, version: int | None, part: str, schema: str) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(table_dir, f"v={version}", part))
-
-
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed totals."""
-    versions = _committed_versions(spark, table_dir)
-    return _version(spark, table_dir, versions[-1] if versions else None, "totals", TOTALS_SCHEMA)
+    """The current totals (codfil, cod, month, qty, lines)."""
+    path = os.path.join(table_dir, "totals")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.parquet(path).where(F.col("lines") > 0).select("codfil", "cod", "month", "qty", "lines")
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -80,47 +59,71 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return latest.select("line_id", "_v.received_at", "_v.codfil", "_v.cod", "_v.month", "_v.qcom")
 
 
-def merge_versions(state: DataFrame, totals: DataFrame, batch: DataFrame):
-    """Merge a batch of invoice rows into (state, totals); returns the new (state, totals)."""
-    new = newest_versions(batch).alias("n")
-    old = state.alias("o")
-    joined = new.join(old, F.col("n.line_id") == F.col("o.line_id"), "left")
-    changed = joined.where(F.col("o.line_id").isNull() | (F.col("n.received_at") > F.col("o.received_at")))
-    added = changed.select(
-        F.col("n.codfil").alias("codfil"), F.col("n.cod").alias("cod"), F.col("n.month").alias("month"),
-        F.coalesce(F.col("n.qcom"), F.lit(0.0)).alias("d_qty"), F.lit(1).alias("d_lines"),
-    )
-    removed = changed.where(F.col("o.line_id").isNotNull()).select(
-        F.col("o.codfil").alias("codfil"), F.col("o.cod").alias("cod"), F.col("o.month").alias("month"),
-        (-F.coalesce(F.col("o.qcom"), F.lit(0.0))).alias("d_qty"), F.lit(-1).alias("d_lines"),
-    )
-    change = added.unionByName(removed).groupBy("codfil", "cod", "month").agg(
-        F.sum("d_qty").alias("d_qty"), F.sum("d_lines").alias("d_lines")
-    )
-    new_totals = totals.join(change, ["codfil", "cod", "month"], "full_outer").select(
-        "codfil",
-        "cod",
-        "month",
-        (F.coalesce("qty", F.lit(0.0)) + F.coalesce("d_qty", F.lit(0.0))).alias("qty"),
-        (F.coalesce("lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("bigint").alias("lines"),
-    ).where(F.col("lines") > 0)
-    updates = changed.select(F.col("n.line_id").alias("line_id"), "n.received_at", "n.codfil", "n.cod", "n.month", "n.qcom")
-    kept = state.join(updates.select("line_id"), "line_id", "left_anti")
-    return kept.unionByName(updates), new_totals
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs, _ = _fs(spark, path)
+    return fs.exists(p)
 
 
 def _merge_batch(table_dir: str):
+    """Merge one micro-batch, rewriting only the emission months it touches.
+
+    State and totals are tables partitioned by month. The batch's lines are
+    looked up in the state through its narrow (line_id, month) columns; only the
+    months of new and replaced versions are rewritten (dynamic partition
+    overwrite), and their totals are recomputed from the merged state. Both
+    steps are idempotent (the newest version wins, totals derive from state),
+    so a batch re-run after a failure leaves the same tables.
+    """
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _committed_versions(spark, table_dir) if v < batch_id]
-        prev = earlier[-1] if earlier else None
-        state = _version(spark, table_dir, prev, "state", STATE_SCHEMA)
-        totals = _version(spark, table_dir, prev, "totals", TOTALS_SCHEMA)
-        new_state, new_totals = merge_versions(state, totals, batch)
-        target = os.path.join(table_dir, f"v={batch_id}")
-        new_state.write.mode("overwrite").parquet(os.path.join(target, "state"))
-        new_totals.write.mode("overwrite").parquet(os.path.join(target, "totals"))
-        _mark_committed(spark, target)
+        state_dir, totals_dir = os.path.join(table_dir, "state"), os.path.join(table_dir, "totals")
+        new = newest_versions(batch)
+        has_state = _exists(spark, state_dir)
+        state = (
+            spark.read.parquet(state_dir).where(F.col("line_id").isNotNull()).select(
+                *[c.split()[0] for c in STATE_SCHEMA.split(", ")]
+            )
+            if has_state
+            else spark.createDataFrame([], STATE_SCHEMA)
+        )
+        old_ref = state.select("line_id", F.col("received_at").alias("_old_ts"), F.col("month").alias("_old_month"))
+        joined = new.join(old_ref, "line_id", "left")
+        updates = joined.where(F.col("_old_ts").isNull() | (F.col("received_at") > F.col("_old_ts")))
+        updates = updates.persist()
+        months = [r[0] for r in updates.select("month").union(
+            updates.where(F.col("_old_month").isNotNull()).select("_old_month")).distinct().collect()]
+        if not months:
+            updates.unpersist()
+            return
+        touched = state.where(F.col("month").isin(months))
+        kept = touched.join(updates.select("line_id"), "line_id", "left_anti")
+        merged = kept.unionByName(updates.select(*[c.split()[0] for c in STATE_SCHEMA.split(", ")]))
+        # one empty marker row per touched month, so a month whose lines all moved away is rewritten too
+        markers = spark.createDataFrame([(m,) for m in months], "month date")
+        merged = merged.persist()
+        merged.count()
+        writer_conf = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(writer_conf, None)
+        spark.conf.set(writer_conf, "dynamic")
+        try:
+            state_rows = merged.unionByName(markers, allowMissingColumns=True)
+            state_rows.write.mode("overwrite").partitionBy("month").parquet(state_dir)
+            totals = merged.groupBy("codfil", "cod", "month").agg(
+                F.coalesce(F.sum("qcom"), F.lit(0.0)).alias("qty"), F.count("*").cast("bigint").alias("lines")
+            )
+            totals = totals.unionByName(
+                markers.select(F.lit(None).cast("string").alias("codfil"), F.lit(None).cast("string").alias("cod"),
+                               "month", F.lit(0.0).alias("qty"), F.lit(0).cast("bigint").alias("lines"))
+            )
+            totals.write.mode("overwrite").partitionBy("month").parquet(totals_dir)
+        finally:
+            if previous is None:
+                spark.conf.unset(writer_conf)
+            else:
+                spark.conf.set(writer_conf, previous)
+            merged.unpersist()
+            updates.unpersist()
 
     return merge
 

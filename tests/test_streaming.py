@@ -40,3 +40,29 @@ def test_restart_in_arrival_order_gives_same_table(spark, sf001):
     resumed = run_monthly_upsert(spark, inbox, f"{root}/t", f"{root}/c", schema=schema)
     want = duck(sf001).sql(BATCH_SQL).fetchall()
     assert_same([tuple(r) for r in resumed.collect()], want, resumed.columns)
+
+
+def test_correction_moving_a_line_to_another_month_empties_the_old_month(spark):
+    import datetime as dt
+
+    schema = ("line_id bigint, ano int, mes int, dh_emi timestamp, cod string, xprod string, codfil string, "
+              "xfantemit string, xmun string, tipo string, qcom double, vuncom double, received_at timestamp")
+    t0, t1 = dt.datetime(2024, 1, 10, 12), dt.datetime(2024, 2, 1, 12)
+    first = [(1, 2024, 1, t0, "p", "x", "b", None, None, None, 5.0, 1.0, t0),
+             (2, 2024, 2, dt.datetime(2024, 2, 2, 12), "p", "x", "c", None, None, None, None, 1.0, t0)]
+    # line 1 is corrected to another month; line 2 is re-delivered unchanged; line 3 arrives late
+    second = [(1, 2024, 3, dt.datetime(2024, 3, 5, 9), "p", "x", "b", None, None, None, 7.0, 1.0, t1),
+              (2, 2024, 2, dt.datetime(2024, 2, 2, 12), "p", "x", "c", None, None, None, None, 1.0, t0),
+              (3, 2023, 6, dt.datetime(2023, 6, 1, 9), "q", "x", "b", None, None, None, 2.0, 1.0, t1)]
+    root = tempfile.mkdtemp(prefix="upsert-move-")
+    spark.createDataFrame(first, schema).write.parquet(f"{root}/inbox/part=1")
+    run_monthly_upsert(spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=spark.createDataFrame(first, schema).schema).count()
+    spark.createDataFrame(second, schema).write.parquet(f"{root}/inbox/part=2")
+    got = sorted(tuple(r) for r in run_monthly_upsert(
+        spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=spark.createDataFrame(first, schema).schema
+    ).collect())
+    assert got == [
+        ("b", "p", dt.date(2024, 3, 1), 7.0, 1),
+        ("b", "q", dt.date(2023, 6, 1), 2.0, 1),
+        ("c", "p", dt.date(2024, 2, 1), 0.0, 1),
+    ]
