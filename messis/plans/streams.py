@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from messis.session import work_folder
+from messis.session import scratch_path
 from messis.streaming.invoice_upsert import run_monthly_upsert
 
 
@@ -14,6 +14,6 @@ def invoice_stream_monthly_upsert(spark: SparkSession, data_dir: str, work_dir:
     The totals table and the stream checkpoint live under ``work_dir``, or
     under a fresh folder in the session's checkpoint directory.
     """
-    root = work_dir or work_folder(spark, "invoice-upsert")
+    root = work_dir or scratch_path(spark, "invoice-upsert")
     source = f"{data_dir.rstrip('/')}/invoice_lines.parquet"
     return run_monthly_upsert(spark, source, f"{root}/totals", f"{root}/checkpoint")

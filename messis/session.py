@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session that names none gets a folder inside its warehouse, which executors share as well.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return value or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -21,32 +21,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs (k-means refinement, recursive forecasting) would otherwise
     grow their plan every step. The checkpoint is written to the shared
-    checkpoint folder, so it survives the loss of an executor. When the session
-    names no checkpoint folder the plan is returned unchanged.
+    checkpoint folder, so it survives the loss of an executor.
     """
-    root = checkpoint_root(df.sparkSession)
-    if not root:
-        return df
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str | None:
-    """A fresh path under the checkpoint folder for intermediate tables."""
-    root = checkpoint_root(spark)
-    if not root:
-        return None
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's state: under the shared checkpoint folder when the session
-    names one; a machine-local temporary folder only for a local-mode session."""
-    path = scratch_path(spark, name)
-    if path:
-        return path
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"{name}-")
-    raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output folder")
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path under the checkpoint folder for a job's state and intermediate tables."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
