@@ -153,7 +153,7 @@ def _score(shared, tasks: int):
                 base, mixed = _mixed(frequent["count"][at], said, total, distinct)
                 text = np.repeat(np.arange(len(n_words)), n_words)
                 n = len(n_words)
-                sums = [np.bincount(text[known], x[known], n) for x in (np.ones(len(text)), base, mixed)]
+                sums = [np.bincount(text[known], x[known], n).astype(np.float64) for x in (np.ones(len(text)), base, mixed)]
                 none = pa.nulls(n)
                 columns = [batch["doc_id"].slice(row, n), batch["row_key"].slice(row, n), pa.array(n_words), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), none.cast(pa.int64()), none.cast(pa.binary())]
                 yield pa.record_batch(columns, names=names)
@@ -175,7 +175,7 @@ def _score_rare(total: int, distinct: int):
         counts = np.where(known["word"][at] == rare["word"], known["count"][at], 0)
         base, mixed = _mixed(counts, rare["score"], total, distinct)
         rows, which = np.unique(rare["row"], return_inverse=True)
-        sums = [np.bincount(which, x, len(rows)) for x in (counts > 0, base, mixed)]
+        sums = [np.bincount(which, x, len(rows)).astype(np.float64) for x in (counts > 0, base, mixed)]
         return pa.table([pa.array(rows), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=["row_key", "more_known", "more_base", "more_score"])
 
     return run

@@ -45,7 +45,7 @@ def pre_tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     sizes = np.diff(starts, append=len(data))
     parts = -(-sizes // LONGEST)
     starts = np.repeat(starts, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    return starts, np.append(starts[1:], len(data))
+    return starts, np.append(starts, len(data))[1:]
 
 
 class Unigram:
