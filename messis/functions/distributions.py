@@ -1,10 +1,8 @@
 """Upper-tail probabilities of the F, chi-square and studentized range laws.
 
-Spark has no incomplete beta or gamma function, so these small NumPy/``math``
-kernels run inside Arrow-batched pandas functions. Formulas: regularised
-incomplete beta by Lentz's continued fraction, regularised incomplete gamma
-by series and continued fraction, and the studentized range by Gauss-Legendre
-quadrature of its defining double integral.
+Spark has no such functions, so these small NumPy/``math`` kernels run inside Arrow-batched pandas
+functions. The chi-square tail is a finite sum, since degrees of freedom are whole numbers here. The F and
+studentized range tails are Gauss-Legendre quadratures of integrals given beside them.
 """
 
 from __future__ import annotations
@@ -13,103 +11,56 @@ import math
 
 import numpy as np
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_GL_Z, _GL_ZW = np.polynomial.legendre.leggauss(32)
+
+
+def _composite_nodes(edges: np.ndarray):
+    half = (edges[1:] - edges[:-1]) / 2.0
+    mid = (edges[1:] + edges[:-1]) / 2.0
+    nodes = (mid[:, None] + half[:, None] * _GL_Z[None, :]).ravel()
+    weights = (half[:, None] * _GL_ZW[None, :]).ravel()
+    return nodes, weights
 
 
 def f_sf(f: float, d1: float, d2: float) -> float | None:
-    """P(F > f) for the F(d1, d2) law."""
+    """P(F > f) for the F(d1, d2) law.
+
+    With a = d1/2, b = d2/2 and y = d2 / (d2 + d1 f) the tail is the integral of v^(b-1) (1-v)^(a-1) / B(a, b) over
+    [0, y]. Putting v = y exp(-r^2 / b) leaves y^b / (b B(a, b)) times the integral of
+    2 r exp(-r^2) (1 - y exp(-r^2 / b))^(a-1) over r > 0, which is smooth and keeps small tails exact.
+    """
     if f is None or d1 is None or d2 is None:
         return None
     if not (math.isfinite(f) and d1 > 0 and d2 > 0):
         return None
     if f <= 0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    a, b = d1 / 2.0, d2 / 2.0
+    log_y = -math.log1p(d1 * f / d2)
+    r, weights = _composite_nodes(np.append(0.0, np.geomspace(1e-6, 9.0 + math.sqrt(a), 24)))
+    inner = 2.0 * r * np.exp(-r * r + (a - 1.0) * np.log(-np.expm1(log_y - r * r / b)))
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return min(1.0, math.exp(b * log_y - math.log(b) - log_beta) * float(weights @ inner))
 
 
-def gammainc_upper(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        ap, total = a, 1.0 / a
-        delta = total
-        for _ in range(10000):
-            ap += 1.0
-            delta *= x / ap
-            total += delta
-            if abs(delta) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - gln))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
-
-
-def chi2_sf(x: float, df: float) -> float | None:
-    """P(X > x) for the chi-square law with ``df`` degrees of freedom."""
+def chi2_sf(x: float, df: int) -> float | None:
+    """P(X > x) for the chi-square law with a whole number ``df`` of degrees of freedom.
+
+    Integration by parts takes two degrees off at a time, down to exp(-x/2) for 2 or erfc(sqrt(x/2)) for 1.
+    """
     if x is None or df is None or not math.isfinite(x) or df <= 0:
         return None
-    return gammainc_upper(df / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+    half = x / 2.0
+    tail = math.exp(-half) if df % 2 == 0 else math.erfc(math.sqrt(half))
+    for k in range(2 - int(df) % 2, int(df), 2):
+        tail += math.exp(k / 2.0 * math.log(half) - half - math.lgamma(k / 2.0 + 1.0))
+    return min(1.0, tail)
 
 
 # --- studentized range -----------------------------------------------------
 
-_GL_Z, _GL_ZW = np.polynomial.legendre.leggauss(32)
 _erfc = np.vectorize(math.erfc, otypes=[float])
 
 
@@ -117,16 +68,7 @@ def _norm_cdf(z: np.ndarray) -> np.ndarray:
     return 0.5 * _erfc(-z / math.sqrt(2.0))
 
 
-def _composite_nodes(lo: float, hi: float, panels: int):
-    edges = np.linspace(lo, hi, panels + 1)
-    half = (edges[1:] - edges[:-1]) / 2.0
-    mid = (edges[1:] + edges[:-1]) / 2.0
-    nodes = (mid[:, None] + half[:, None] * _GL_Z[None, :]).ravel()
-    weights = (half[:, None] * _GL_ZW[None, :]).ravel()
-    return nodes, weights
-
-
-_Z_NODES, _Z_WEIGHTS = _composite_nodes(-8.5, 8.5, 8)
+_Z_NODES, _Z_WEIGHTS = _composite_nodes(np.linspace(-8.5, 8.5, 9))
 _PHI_Z = np.exp(-0.5 * _Z_NODES**2) / math.sqrt(2.0 * math.pi)
 _CDF_Z = _norm_cdf(_Z_NODES)
 
@@ -150,7 +92,7 @@ def ptukey(q: float, k: int, df: float) -> float:
     sd = 1.0 / math.sqrt(2.0 * df)
     lo = max(1e-12, 1.0 - 14.0 * sd) if df > 30 else 1e-12
     hi = 1.0 + 14.0 * sd if df > 30 else math.sqrt((df + 40.0 * math.sqrt(df) + 120.0) / df)
-    s, ws = _composite_nodes(lo, hi, 12)
+    s, ws = _composite_nodes(np.linspace(lo, hi, 13))
     logdens = (
         (df / 2.0) * math.log(df)
         - math.lgamma(df / 2.0)

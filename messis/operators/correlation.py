@@ -115,10 +115,10 @@ def cross_correlation(
     )
     lagged = pos.select(key, "t", "x", "n", "mx", "my", "sx", "sy", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
     lagged = lagged.where(F.col("lag") < F.col("n"))
-    ahead = pos.select(key, F.col("t").alias("_t2"), F.col("y").alias("y_ahead"))
+    ahead = pos.select(F.col(key).alias("_key2"), F.col("t").alias("_t2"), F.col("y").alias("y_ahead"))
     joined = lagged.join(
-        ahead, (lagged[key] == ahead[key]) & (ahead["_t2"] == lagged["t"] + lagged["lag"]), "left"
-    ).drop(ahead[key])
+        ahead, (F.col(key) == F.col("_key2")) & (F.col("_t2") == F.col("t") + F.col("lag")), "left"
+    )
     prod = (F.col("y_ahead") - F.col("my")) * (F.col("x") - F.col("mx"))
     agg = joined.groupBy(key, "lag").agg(
         F.sum(F.when(F.col("y_ahead").isNotNull(), prod)).alias("s"),

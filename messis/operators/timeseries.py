@@ -53,10 +53,13 @@ def with_acf(series: DataFrame, key: str, max_lag, extra: list[str] | None = Non
     c = F.col("_c")
     r = F.transform(
         F.sequence(F.lit(0), F.greatest(lag_col, F.lit(0))),
-        lambda k: F.try_divide(
-            F.aggregate(F.sequence(F.lit(0), F.col("_n") - 1 - k), F.lit(0.0), lambda acc, t: acc + c[t] * c[t + k]),
-            F.col("_den"),
-        ),
+        lambda k: F.when(
+            k < F.col("_n"),
+            F.try_divide(
+                F.aggregate(F.sequence(F.lit(0), F.greatest(F.col("_n") - 1 - k, F.lit(0))), F.lit(0.0), lambda acc, t: acc + c[t] * c[t + k]),
+                F.col("_den"),
+            ),
+        ).otherwise(F.lit(0.0)),
     )
     nulls = F.transform(F.sequence(F.lit(0), F.greatest(lag_col, F.lit(0))), lambda k: F.lit(None).cast("double"))
     return step3.select(key, "y", *extra, "_n", F.when(~_constant(F.col("y")), r).otherwise(nulls).alias("_r"))
@@ -87,12 +90,16 @@ def acf(series: DataFrame, key: str, max_lag: int = 24) -> DataFrame:
 
 
 def acf_pattern(series: DataFrame, key: str, max_lag: int = 24) -> DataFrame:
-    """Label each series: noise, persistent, alternating, seasonal or moderate (first rule that holds)."""
+    """Label each series: noise, persistent, alternating, seasonal or moderate (first rule that holds).
+
+    ``significant`` counts the lags from 1 on whose autocorrelation lies outside its band.
+    """
     k = F.least(F.lit(max_lag), F.size("y") - 2)
     r = with_acf(series, key, k)
     r = r.select(key, "_r", bands_array(F.col("_r"), F.col("_n")).alias("_b"))
+    lags = F.arrays_zip(F.col("_r").alias("r"), F.col("_b").alias("b"))
     sig = F.aggregate(
-        F.arrays_zip(F.col("_r").alias("r"), F.col("_b").alias("b")),
+        F.slice(lags, 2, F.greatest(F.size(lags) - 1, F.lit(0))),
         F.lit(0),
         lambda acc, e: acc + F.when(F.abs(e["r"]) > e["b"], 1).otherwise(0),
     )

@@ -35,14 +35,9 @@ def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.join(labels.select("codigo", "cluster"), "codigo")
 
 
-def complete_indicator_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interpolated indicators, only on months where every indicator has a value."""
-    interp = indicator_interpolation(spark, data_dir)
-    measures = interp.select("measure").distinct().count()
-    ok = interp.where(F.col("value").isNotNull()).groupBy("month").agg(F.count("*").alias("_c")).where(
-        F.col("_c") == measures
-    )
-    return interp.join(ok.select("month"), "month", "left_semi")
+def indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolated indicators, where they have a value. A measure without any changes nothing for the others."""
+    return indicator_interpolation(spark, data_dir).where(F.col("value").isNotNull())
 
 
 def cluster_series(panel: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -55,8 +50,7 @@ def cluster_series(panel: DataFrame, clusters: DataFrame) -> DataFrame:
 def cluster_drivers(cseries: DataFrame, indicators: DataFrame, max_lag: int = 6, top: int = 6,
                     alpha: float = 0.05) -> DataFrame:
     """Per cluster, up to ``top`` indicators whose least chi-square Granger p (lags 1..max_lag) is below alpha."""
-    on_months = cseries.join(indicators.select("month").distinct(), "month", "left_semi")
-    pairs = causality.aligned_pairs(on_months, indicators, keys=["cluster"], time="month", target_value="y")
+    pairs = causality.aligned_pairs(cseries, indicators, keys=["cluster"], time="month", target_value="y")
     tests = causality.granger_tests(pairs, ["cluster", "measure"], lags=range(1, max_lag + 1), min_rows=max_lag + 5)
     return causality.granger_drivers(tests, "cluster", "measure", alpha=alpha, top=top)
 
@@ -74,7 +68,8 @@ def _forecast_cluster(steps: int):
             name = f"{measure}_lag{int(lag)}"
             frame[name] = shifted
             cols.append(name)
-        frame = frame.dropna().reset_index(drop=True) if cols else frame
+        frame[cols] = frame[cols].ffill()
+        frame = frame.dropna(subset=cols).reset_index(drop=True)
         use = cols if (cols and len(frame) >= MIN_ROWS_WITH_DRIVERS) else []
         y = frame["y"].to_numpy(float) if use else target["y"].to_numpy(float)
         exog = frame[use].to_numpy(float) if use else None
@@ -89,10 +84,13 @@ def _forecast_cluster(steps: int):
 
 
 def forecast_clusters(cseries: DataFrame, indicators: DataFrame, drivers: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Seasonal ARIMA forecast of each cluster's total, with its lagged drivers as regressors."""
-    on_months = cseries.join(indicators.select("month").distinct(), "month", "left_semi")
+    """Seasonal ARIMA forecast of each cluster's total, with its lagged drivers as regressors.
+
+    Only the months that a cluster's own drivers do not reach back to are left out; a cluster without drivers is
+    fitted on all its months. A driver that ends early keeps its last value.
+    """
     ind = indicators.join(drivers.select("cluster", "measure", F.col("best_lag").alias("lag")), "measure")
-    rows = on_months.join(ind, ["cluster", "month"], "left").select("cluster", "month", "y", "measure", "lag", "value")
+    rows = cseries.join(ind, ["cluster", "month"], "left").select("cluster", "month", "y", "measure", "lag", "value")
     ctype = dict((f.name, f.dataType.simpleString()) for f in cseries.schema.fields)["cluster"]
     schema = f"cluster {ctype}, ds date, step int, y_pred double, drivers int, status string"
     return rows.groupBy("cluster").applyInPandas(_forecast_cluster(steps), schema)
@@ -132,7 +130,7 @@ def _build(spark: SparkSession, data_dir: str):
     panel = dense_panel(sales)
     clusters = product_clusters(spark, data_dir)
     cseries = cluster_series(panel, clusters)
-    indicators = complete_indicator_months(spark, data_dir)
+    indicators = indicator_values(spark, data_dir)
     drivers = cluster_drivers(cseries, indicators)
     fc = forecast_clusters(cseries, indicators, drivers)
     shares = recent_shares(panel, clusters)

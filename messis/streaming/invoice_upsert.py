@@ -1,131 +1,47 @@
-"""Monthly branch-product totals over a stream of invoice lines, upserted per micro-batch.
-
-Each micro-batch is merged with DataFrame operations only (no per-key Python):
-
-1. the batch is reduced to the newest version of each line (one aggregation by
-   line id, so re-deliveries inside the batch collapse map-side);
-2. it is looked up in the current-lines state by line id; a version replaces
-   the stored one only when its ``received_at`` is later, so exact
-   re-deliveries and stale versions change nothing;
-3. only the emission months of new and replaced versions are rewritten: the
-   state and the totals are tables partitioned by month, overwritten per
-   touched month, and the totals of a touched month are recomputed from its
-   merged state. Late lines touch their own (old) month, whatever the delay.
-
-Both steps are idempotent, so a batch re-run after a failure, or a stream
-stopped and restarted from its checkpoint, ends with the same tables as an
-uninterrupted run. The work per batch grows with the months it touches, not
-with the whole history.
+"""Monthly branch-product totals over a stream of invoice lines.
+
+Each micro-batch is reduced to the newest version of each of its lines and written to a folder of its own,
+named by the batch. Totals are taken from the newest version of every line over all batches. A batch that is run again
+after a failure replaces its own folder and nothing else, so a stream stopped at any point and restarted from its
+checkpoint ends with the same totals. No batch reads the history, and late lines and corrections, also those that
+move a line to another month, need no special treatment.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from messis.functions.dates import utc_month
 
-STATE_SCHEMA = "line_id bigint, received_at timestamp, codfil string, cod string, month date, qcom double"
-TOTALS_SCHEMA = "codfil string, cod string, month date, qty double, lines bigint"
+LINE_SCHEMA = "line_id bigint, received_at timestamp, codfil string, cod string, month date, qcom double"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    p, fs, _ = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def _newest(rows: DataFrame) -> DataFrame:
+    """The version of each line that was received last."""
+    latest = rows.groupBy("line_id").agg(F.max(F.struct("received_at", "codfil", "cod", "month", "qcom")).alias("_v"))
+    return latest.select("line_id", "_v.*")
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current totals (codfil, cod, month, qty, lines)."""
-    path = os.path.join(table_dir, "totals")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.parquet(path).where(F.col("lines") > 0).select("codfil", "cod", "month", "qty", "lines")
-
+    path = f"{table_dir.rstrip('/')}/lines"
+    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{path}/*") if _is_dir(spark, path) else spark.createDataFrame([], LINE_SCHEMA)
+    return _newest(lines).groupBy("codfil", "cod", "month").agg(F.coalesce(F.sum("qcom"), F.lit(0.0)).alias("qty"), F.count("*").alias("lines"))
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """The newest version of each line in a set of invoice rows, reduced to what the totals need."""
-    latest = rows.groupBy("line_id").agg(
-        F.max(F.struct("received_at", "codfil", "cod", utc_month("dh_emi").alias("month"), F.col("qcom").cast("double").alias("qcom")))
-        .alias("_v")
-    )
-    return latest.select("line_id", "_v.received_at", "_v.codfil", "_v.cod", "_v.month", "_v.qcom")
 
+def _write_batch(table_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("line_id", "received_at", "codfil", "cod", utc_month("dh_emi").alias("month"), F.col("qcom").cast("double").alias("qcom"))
+        _newest(rows).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/lines/{batch_id}")
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs, _ = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _merge_batch(table_dir: str):
-    """Merge one micro-batch, rewriting only the emission months it touches.
-
-    State and totals are tables partitioned by month. The batch's lines are
-    looked up in the state through its narrow (line_id, month) columns; only the
-    months of new and replaced versions are rewritten (dynamic partition
-    overwrite), and their totals are recomputed from the merged state. Both
-    steps are idempotent (the newest version wins, totals derive from state),
-    so a batch re-run after a failure leaves the same tables.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state_dir, totals_dir = os.path.join(table_dir, "state"), os.path.join(table_dir, "totals")
-        new = newest_versions(batch)
-        has_state = _exists(spark, state_dir)
-        state = (
-            spark.read.parquet(state_dir).where(F.col("line_id").isNotNull()).select(
-                *[c.split()[0] for c in STATE_SCHEMA.split(", ")]
-            )
-            if has_state
-            else spark.createDataFrame([], STATE_SCHEMA)
-        )
-        old_ref = state.select("line_id", F.col("received_at").alias("_old_ts"), F.col("month").alias("_old_month"))
-        joined = new.join(old_ref, "line_id", "left")
-        updates = joined.where(F.col("_old_ts").isNull() | (F.col("received_at") > F.col("_old_ts")))
-        updates = updates.persist()
-        months = [r[0] for r in updates.select("month").union(
-            updates.where(F.col("_old_month").isNotNull()).select("_old_month")).distinct().collect()]
-        if not months:
-            updates.unpersist()
-            return
-        touched = state.where(F.col("month").isin(months))
-        kept = touched.join(updates.select("line_id"), "line_id", "left_anti")
-        merged = kept.unionByName(updates.select(*[c.split()[0] for c in STATE_SCHEMA.split(", ")]))
-        # one empty marker row per touched month, so a month whose lines all moved away is rewritten too
-        markers = spark.createDataFrame([(m,) for m in months], "month date")
-        merged = merged.persist()
-        merged.count()
-        writer_conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(writer_conf, None)
-        spark.conf.set(writer_conf, "dynamic")
-        try:
-            state_rows = merged.unionByName(markers, allowMissingColumns=True)
-            state_rows.write.mode("overwrite").partitionBy("month").parquet(state_dir)
-            totals = merged.groupBy("codfil", "cod", "month").agg(
-                F.coalesce(F.sum("qcom"), F.lit(0.0)).alias("qty"), F.count("*").cast("bigint").alias("lines")
-            )
-            totals = totals.unionByName(
-                markers.select(F.lit(None).cast("string").alias("codfil"), F.lit(None).cast("string").alias("cod"),
-                               "month", F.lit(0.0).alias("qty"), F.lit(0).cast("bigint").alias("lines"))
-            )
-            totals.write.mode("overwrite").partitionBy("month").parquet(totals_dir)
-        finally:
-            if previous is None:
-                spark.conf.unset(writer_conf)
-            else:
-                spark.conf.set(writer_conf, previous)
-            merged.unpersist()
-            updates.unpersist()
-
-    return merge
+    return write
 
 
 def run_monthly_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -148,7 +64,7 @@ def run_monthly_upsert(spark: SparkSession, source_dir: str, table_dir: str, che
         path = source_dir.rstrip("/")
         stream = reader.parquet(path[:-1] + "[" + path[-1] + "]")
     query = (
-        stream.writeStream.foreachBatch(_merge_batch(table_dir))
+        stream.writeStream.foreachBatch(_write_batch(table_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

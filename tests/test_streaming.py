@@ -66,3 +66,32 @@ def test_correction_moving_a_line_to_another_month_empties_the_old_month(spark):
         ("b", "q", dt.date(2023, 6, 1), 2.0, 1),
         ("c", "p", dt.date(2024, 2, 1), 0.0, 1),
     ]
+
+
+def test_batch_that_failed_halfway_is_replaced(spark, monkeypatch):
+    """A batch whose write succeeds but whose commit does not is run again, with the same totals."""
+    from messis.streaming import invoice_upsert
+
+    root = tempfile.mkdtemp(prefix="upsert-stop-")
+    lines = "select {0} line_id, timestamp'2024-01-10' dh_emi, timestamp'2024-01-{1}' received_at, 'b' codfil, 'p' cod, {2} qcom"
+    spark.sql(lines.format(1, 11, "15D")).write.parquet(f"{root}/inbox/part=1")
+    schema = spark.read.parquet(f"{root}/inbox/part=1").schema
+    run_monthly_upsert(spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=schema)
+    spark.sql(lines.format(2, 12, "90D")).write.parquet(f"{root}/inbox/part=2")
+    write = invoice_upsert._write_batch
+
+    def stops(table_dir):
+        def run(batch, batch_id):
+            write(table_dir)(batch, batch_id)
+            raise RuntimeError("stopped")
+
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(invoice_upsert, "_write_batch", stops)
+        try:
+            run_monthly_upsert(spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=schema)
+        except Exception as stop:
+            assert "stopped" in str(stop)
+    again = run_monthly_upsert(spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=schema).collect()
+    assert [(r.qty, r.lines) for r in again] == [(105.0, 2)]
