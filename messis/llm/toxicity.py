@@ -27,8 +27,8 @@ DICTIONARY = 8192
 SAMPLE = 3000
 #: Share of a kind's documents that a word must occur in, and how many times the other kind's share that must be.
 COMMON, TYPICAL = 0.01, 30.0
-#: Bytes saved by the toxic dictionary from which a window counts, one feature each.
-SAVINGS = (2, 3, 4, 5, 6, 8)
+#: Share of its bytes that the toxic dictionary has to save for a window to count, one feature each.
+SAVINGS = (0.2, 0.3, 0.375, 0.42, 0.5, 0.6)
 #: Distinct words whose savings a task remembers.
 RECENT = 2_000_000
 _FRAME = bytes(x for pair in zip(range(1, 9), range(14, 22)) for x in pair)
@@ -49,38 +49,53 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], toxic: np.ndarray, share: float) -> None:
         column = pa.array(texts, pa.string())
-        found, uses = [Counter(), Counter()], [Counter(), Counter()]
+        sizes = np.maximum(np.bincount(toxic, minlength=2), 1)
+        typical = self._typical(column, toxic, sizes)
+        samples: list[list[bytes]] = [[], []]
         for row, offsets, data in text_pieces(column):
             data = LOWER[data]
-            words = find_words(offsets, data, NOT_SPACE)
-            _, first, which = distinct_words(words)
-            raw = data.tobytes()
-            windows = [window(raw[a:b]) for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
-                own = Counter(which[a:b].tolist())
-                found[toxic[row + i]].update(windows[w] for w in own)
-                uses[toxic[row + i]].update({windows[w]: n for w, n in own.items()})
-        sizes = np.maximum(np.bincount(toxic, minlength=2), 1)
-        self.dictionaries = []
-        for kind in (0, 1):
-            other = 1 - kind
-            typical = [w for w, n in found[kind].items() if n >= max(3, COMMON * sizes[kind]) and n / sizes[kind] > (TYPICAL if kind else 1) * (found[other][w] + 0.5) / sizes[other]]
-            self.dictionaries.append(self._train([w for w in sorted(typical) for _ in range(uses[kind][w])]))
+            words, raw = find_words(offsets, data, NOT_SPACE), data.tobytes()
+            kind = toxic[row + np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds))]
+            for own, sample in enumerate(samples):
+                at = np.flatnonzero((kind == own) & np.isin(words.hashes, typical[own]))
+                at = at[np.random.default_rng(row).permutation(len(at))[: 200_000 * len(data) // column.nbytes + 1]]
+                sample.extend(window(raw[a:b]) for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True))
+        self.dictionaries = [self._train(sample) for sample in samples]
         self.recent = self._nothing()
         self.weights = fit_logistic(self.features(column), toxic, share) if len(np.unique(toxic)) == 2 else None
         self.recent = self._nothing()
 
+    @staticmethod
+    def _typical(column: pa.Array, toxic: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+        """Hashes of the words that either kind of text uses more than the other."""
+        found: list[list[np.ndarray]] = [[], []]
+        for row, offsets, data in text_pieces(column):
+            words = find_words(offsets, data, NOT_SPACE)
+            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+                found[toxic[row + i]].append(np.unique(words.hashes[a:b]))
+        names, which = np.unique(np.concatenate([x for kind in found for x in kind]), return_inverse=True)
+        cut = sum(map(len, found[0]))
+        shares = [np.bincount(part, minlength=len(names)) for part in (which[:cut], which[cut:])]
+        out = []
+        for kind, times in ((0, 1.0), (1, TYPICAL)):
+            own, other = shares[kind], shares[1 - kind]
+            enough = own >= max(3, COMMON * sizes[kind])
+            out.append(names[enough & (own / sizes[kind] > times * (other + 0.5) / sizes[1 - kind])])
+        return out
+
     @staticmethod
     def _train(samples: list[bytes]) -> bytes:
-        """A dictionary of typical words; too few for training are a dictionary themselves."""
+        """A dictionary of typical words. The most frequent of those that training leaves out fill the rest of it."""
         order = np.random.default_rng(1).permutation(len(samples))
         try:
-            return zstandard.train_dictionary(DICTIONARY, [samples[i] for i in order[:200_000]], k=32, d=6).as_bytes()
-        except zstandard.ZstdError:
-            return b"".join(dict.fromkeys(samples))[-DICTIONARY:]
+            trained = zstandard.train_dictionary(DICTIONARY, [samples[i] for i in order], k=32, d=6).as_bytes()
+        except zstandard.ZstdError:  # too few samples to train on
+            trained = b""
+        missing = [w for w, _ in Counter(samples).most_common() if w not in trained]
+        return b"".join(missing)[: DICTIONARY - len(trained)] + trained
 
     def savings(self, windows: list[bytes]) -> np.ndarray:
-        """Bytes that each window saves with the toxic dictionary over the ordinary one."""
+        """Share of its bytes that each window saves with the toxic dictionary over the ordinary one."""
         sizes = np.array([len(w) for w in windows], np.uint64) + np.uint64(len(_FRAME))
         segments = np.stack([np.cumsum(sizes) - sizes, sizes], axis=1)
         framed = zstandard.BufferWithSegments(b"".join(w + _FRAME for w in windows), segments.tobytes())
@@ -91,7 +106,7 @@ class ToxicityModel:
             known.precompute_compress(compression_params=settings)
             packed = zstandard.ZstdCompressor(dict_data=known, compression_params=settings).multi_compress_to_buffer(framed)
             lengths.append(np.fromiter(map(len, packed), np.int64, len(packed)))
-        return lengths[0] - lengths[1]
+        return (lengths[0] - lengths[1]) / np.array([len(w) for w in windows])
 
     def _known_savings(self, words: Words, data: bytes) -> np.ndarray:
         """Savings of each word; only words that recent pieces did not have are compressed."""
@@ -112,7 +127,7 @@ class ToxicityModel:
 
     @staticmethod
     def _nothing() -> tuple[np.ndarray, np.ndarray]:
-        return np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        return np.zeros(1, np.uint64), np.zeros(1)
 
     def features(self, column: pa.Array) -> np.ndarray:
         """For each text the number of words that save at least each of SAVINGS, in logarithms, and whether any does."""
