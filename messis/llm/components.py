@@ -22,6 +22,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rest.unionByName(least.select("a", F.col("root").alias("b"))).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node links to one smaller node only, which itself links to none."""
+    several = edges.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
+    return several.unionByName(edges.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_semi").select("a")).isEmpty()
+
+
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Return (id, component) for every node that has a link; a component's name is its smallest id.
 
@@ -32,12 +38,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
     edges = cut_lineage(edges)
-    mark = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark or now[0] == 0:
-            break
-        mark = now
+    while not _settled(edges):
         edges = cut_lineage(_small_star(_large_star(edges)))
     roots = edges.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
