@@ -12,28 +12,40 @@ def fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int, learn: Column | None = None) -> tuple[list[str], np.ndarray, float]:
-    """Texts and 0/1 labels of up to ``each`` documents of either label, chosen by a hash of their ids,
+def labelled_ids(labels: DataFrame, label: str, each: int, learn: Column | None = None) -> tuple[dict[int, int], float]:
+    """0/1 labels by doc_id of up to ``each`` documents of either label, chosen by a hash of their ids,
     and the share of label 1 among all labels.
 
-    ``learn`` is a condition on doc_id that rows must meet. Only the chosen documents' texts are moved.
+    ``learn`` is a condition on doc_id that rows must meet.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     if learn is not None:
         known = known.where(learn)
     rows = [r for value in (0, 1) for r in known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each).collect()]
-    share = known.agg(F.avg("label")).first()[0]
-    labels_of = {r.doc_id: r.label for r in rows}
+    return {r.doc_id: r.label for r in rows}, known.agg(F.avg("label")).first()[0] or 0.0
+
+
+def rows_of(docs: DataFrame, chosen: dict[int, int]) -> DataFrame:
+    """(doc_id, text, label) of a bounded number of documents."""
+    ids = docs.sparkSession.createDataFrame(list(chosen.items()), "doc_id long, label int")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.join(F.broadcast(ids), "doc_id")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int, learn: Column | None = None) -> tuple[list[str], np.ndarray, float]:
+    """Texts and labels of the documents that ``labelled_ids`` chooses, and the share of label 1.
+
+    Only the chosen documents' texts are moved.
+    """
+    labels_of, share = labelled_ids(labels, label, each, learn)
     found = _fetch(docs, list(labels_of))
-    return [text for _, text in found], np.array([labels_of[doc_id] for doc_id, _ in found], np.int64), share or 0.0
+    return [text for _, text in found], np.array([labels_of[doc_id] for doc_id, _ in found], np.int64), share
 
 
 def _fetch(docs: DataFrame, ids: list[int]) -> list[tuple[int, str]]:
     """(doc_id, text) of a bounded number of documents, in order of their ids."""
-    chosen = docs.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = rows.join(F.broadcast(chosen), "doc_id").collect()
+    found = rows_of(docs, dict.fromkeys(ids, 0)).collect()
     return sorted({r.doc_id: r.text or "" for r in sorted(found, key=lambda r: r.text or "")}.items())
 
 

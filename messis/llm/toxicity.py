@@ -8,6 +8,7 @@ save more than each of a few thresholds is weighed by a logistic fit.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from messis.llm.arrays import LOWER, NOT_SPACE, Words, find_words, text_pieces
-from messis.llm.labels import fit_logistic, fold, labelled_sample, probability
+from messis.llm.labels import fit_logistic, fold, labelled_ids, probability, rows_of
 from messis.sources.tables import read_table
 
 #: Bytes of each dictionary.
@@ -164,10 +165,25 @@ def _reject(shared):
     return run
 
 
+def _fit(share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = {r["doc_id"]: (r["text"] or "", r["label"]) for r in sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: (r["doc_id"], r["text"] or ""))}
+        toxic = np.array([label for _, label in rows.values()], np.int64)
+        if len(np.unique(toxic)) == 2:
+            model = ToxicityModel([text for text, _ in rows.values()], toxic, share)
+            yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    return run
+
+
 def _learn(docs: DataFrame, labels: DataFrame, learn: Column | None):
-    """A broadcast model, or None without labels of both kinds."""
-    texts, toxic, share = labelled_sample(docs, labels, "toxic", SAMPLE, learn)
-    return docs.sparkSession.sparkContext.broadcast(ToxicityModel(texts, toxic, share)) if len(np.unique(toxic)) == 2 else None
+    """A broadcast model, or None without labels of both kinds.
+
+    One task learns from the bounded sample, so that its texts do not pass through the driver.
+    """
+    chosen, share = labelled_ids(labels, "toxic", SAMPLE, learn)
+    fitted = rows_of(docs, chosen).repartition(1).mapInArrow(_fit(share), "model binary").first()
+    return docs.sparkSession.sparkContext.broadcast(pickle.loads(fitted.model)) if fitted else None
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> DataFrame:
