@@ -92,8 +92,8 @@ def tukey_hsd(obs: DataFrame, group: str, value: str, alpha: float = 0.05) -> Da
     # one row per pair of groups; bounded by the number of groups, not by the data
     pairs = attach_scalars(a.join(F.broadcast(b), F.col("group1") < F.col("group2")), total)
     df = (F.col("n_all") - F.col("k")).cast("double")
-    mse = F.col("ssw") / df
-    se = F.sqrt(mse / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2")))
+    mse = F.try_divide(F.col("ssw"), df)
+    se = F.when(mse > 0, F.sqrt(mse / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2"))))
     out = pairs.select(
         "group1",
         "group2",
@@ -110,8 +110,8 @@ def tukey_hsd(obs: DataFrame, group: str, value: str, alpha: float = 0.05) -> Da
         crit.alias("_q"),
     )
     return out.select(
-        F.col("group1").cast("int").alias("group1"),
-        F.col("group2").cast("int").alias("group2"),
+        "group1",
+        "group2",
         "meandiff",
         "p_adj",
         (F.col("meandiff") - F.col("_q") * F.col("_se")).alias("lower"),

@@ -187,9 +187,16 @@ def recent_product_shares(spark: SparkSession, data_dir: str, recent: int = 6) -
     return per.join(F.broadcast(tot), "tipo").select("tipo", "cod", "recent_mean", share.alias("share"))
 
 
-def month_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed net sales per (product, year, month) with the calendar month as group."""
-    sales = read_table(spark, data_dir, "product_sales").where(F.col("codigo").isNotNull())
-    return sales.groupBy("codigo", "ano", "mes").agg(profile.sum_or_zero("venda").alias("net"))
-
+def demand_in_base_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand per product type in kilograms, litres or pieces, by the pack size in the description.
 
+    The first word such as 40KG gives the size; without one, a word that is just KG, L or UN counts as 1.
+    """
+    lines = current(spark, data_dir, ["tipo", "xprod", "qcom"]).where(F.col("tipo").isNotNull() & F.col("qcom").isNotNull())
+    sized = r"(?i)(?:^| )([0-9]+)(KG|ML|UN|T|G|L)(?= |$)"
+    number = F.regexp_extract("xprod", sized, 1)
+    word = F.upper(F.when(number != "", F.regexp_extract("xprod", sized, 2)).otherwise(F.regexp_extract("xprod", r"(?i)(?:^| )(KG|L|UN)(?= |$)", 1)))
+    unit = F.when(word.isin("T", "KG", "G"), "kg").when(word.isin("L", "ML"), "l").when(word == "UN", "un").otherwise("unknown")
+    scale = F.when(word == "T", 1000.0).when(word.isin("G", "ML"), 0.001).otherwise(1.0)
+    size = F.when(number != "", number.cast("double")).otherwise(1.0) * scale
+    return lines.groupBy("tipo", "month", unit.alias("unit")).agg(F.sum(F.col("qcom") * size).alias("amount"), F.count("*").alias("lines"))

@@ -27,7 +27,13 @@ def month_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey HSD comparison of signed product-month sales between every pair of calendar months."""
-    return anova.tukey_hsd(_monthly_net(spark, data_dir), "mes", "net")
+    return anova.tukey_hsd(_monthly_net(spark, data_dir).withColumn("mes", F.col("mes").cast("int")), "mes", "net")
+
+
+def type_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tukey HSD comparison of current line quantities between every pair of product types."""
+    lines = current_lines(read_table(spark, data_dir, "invoice_lines"), columns=["tipo", "qcom"])
+    return anova.tukey_hsd(lines.where(F.col("tipo").isNotNull()), "tipo", "qcom")
 
 
 def commodity_price_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = 6) -> DataFrame:
