@@ -115,6 +115,33 @@ def test_repeats_match_every_window(docs, texts):
     assert all(r.n_chars == len(r.text) and "�" not in r.text for r in clean.collect())
 
 
+def test_repeated_passages_are_long_by_words_or_bytes(spark):
+    rng = random.Random(5)
+    word = lambda size: "".join(rng.choices("abcdefgh", k=size))
+    own = lambda: " ".join(word(6) for _ in range(80))
+    passages = {"over 50 short words": " ".join(word(1) for _ in range(51)), "over 50 words": " ".join(word(5) for _ in range(52)), "few words": " ".join(word(7) for _ in range(30)), "one long word": word(450)}
+    rows = [(2 * i + copy, f"{own()}\n{passage}\n{own()}") for i, passage in enumerate(passages.values()) for copy in (0, 1)]
+    clean = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    left = {name for i, (name, passage) in enumerate(passages.items()) for copy in (0, 1) if passage in clean[2 * i + copy]}
+    assert left == {"few words"}
+    assert all(len(clean[i].split()) >= 159 for i, _ in rows)  # the words on both sides of a cut may join
+
+
+@pytest.mark.parametrize("length", [101, 250])
+def test_repeats_of_other_lengths_match_every_window(docs, texts, length):
+    data = [(i, (t or "").encode()) for i, t in texts]
+    starts = Counter(t[j : j + length] for _, t in data for j in range(len(t) - length + 1))
+    want = Counter()
+    for i, t in data:
+        marks = bytearray(len(t))
+        for j in range(len(t) - length + 1):
+            if starts[t[j : j + length]] > 1:
+                marks[j : j + length] = b"\x01" * length
+        want[i, tuple(m.span() for m in re.finditer(b"\x01+", marks))] += 1
+    found = remove_repeats(docs, length).collect()
+    assert Counter((r.row.doc_id, tuple((x.start, x.end) for x in r.removed)) for r in found) == want
+
+
 def test_deep_shallow_sort():
     rng = random.Random(1)
     strings = list({bytes(rng.choices(b"\x00ab", k=rng.randint(0, 60))) for _ in range(400)} | {b"a" * n for n in range(40)})
