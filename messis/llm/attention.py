@@ -8,12 +8,15 @@ the last members and are told apart by their frequency.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
 
 #: Width of the vectors, positions looked back on, known input ids, groups that start or continue a word, members of each.
 WIDTH, REACH, INPUTS, STARTS, CONTINUATIONS, MEMBERS = 16, 8, 8192, 8, 12, 64
+#: Blocks of REACH positions in a training step, and its rate.
+BATCH, RATE = 1024, 0.02
 _NEVER = np.float32(-1e9)
 
 
@@ -55,10 +58,25 @@ def _by_group(classes: np.ndarray, rows: np.ndarray) -> list[tuple[int, np.ndarr
 
 
 class AttentionModel:
-    """Learns from sequences of ids below ``size``; ``starts`` tells which ids begin a word."""
+    """Predicts ids from those before them; ``starts`` tells which ids begin a word, ``counts`` how often each occurs in training."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, starts: np.ndarray, end: int, rounds: int = 800, seed: int = 0) -> None:
-        counts = np.bincount(ids, minlength=len(starts)).astype(np.float64)
+        """Fit to sequences of the given sizes by ``rounds`` steps."""
+        self._prepare(np.bincount(ids, minlength=len(starts)), starts, end, seed)
+        learner, blocks = Learner(self), len(windows(sizes)[1])
+        steps = max(1, -(-blocks // BATCH))
+        for done in range(0, rounds, steps):
+            learner.learn(ids, sizes, RATE * min(1.0, 2 * (1 - done / rounds)))
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray, starts: np.ndarray, end: int, seed: int = 0) -> AttentionModel:
+        """A model to be trained on sequences in which the ids occur that often."""
+        model = cls.__new__(cls)
+        model._prepare(counts, starts, end, seed)
+        return model
+
+    def _prepare(self, counts: np.ndarray, starts: np.ndarray, end: int, seed: int) -> None:
+        counts = counts.astype(np.float64)
         self.end, self.inputs = end, np.where(starts, 0, 1).astype(np.int32)
         common = np.argsort(-counts, kind="stable")[: INPUTS - 2]
         self.inputs[common] = np.arange(2, len(common) + 2)
@@ -75,7 +93,24 @@ class AttentionModel:
         shapes = (0.3, (INPUTS, 4 * WIDTH)), (0.1, REACH + 1), (0.3, (WIDTH, groups)), (0.3, (groups, WIDTH, MEMBERS))
         self.weights = [rng.normal(0, size, shape).astype(np.float32) for size, shape in shapes]
         self.weights += [np.log(mass.sum(1) / mass.sum()).astype(np.float32), np.log(mass / mass.sum(1, keepdims=True)).astype(np.float32)]
-        self._train(ids, sizes, rng, rounds)
+
+    def copy(self) -> AttentionModel:
+        """A model whose weights can be trained apart from this one's."""
+        model = copy(self)
+        model.weights = [w.copy() for w in self.weights]
+        return model
+
+    def move(self, changes: np.ndarray) -> None:
+        """Average what learners that began with these weights have changed, given the sum of their ``changes``.
+
+        Each row of the table is averaged by how often the learners used it, so what one of them alone has seen is kept.
+        """
+        table, *others = self.weights
+        used, rest = changes[table.size : table.size + INPUTS], changes[table.size + INPUTS :]
+        table += changes[: table.size].reshape(table.shape) / np.maximum(used, 1)[:, None]
+        for w in others:
+            w += rest[: w.size].reshape(w.shape) / max(used.sum(), 1)
+            rest = rest[w.size :]
 
     def _blocks(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Padded inputs (each id's predecessor, the end mark at first), the places of the ids, and which blocks go on."""
@@ -87,66 +122,6 @@ class AttentionModel:
         inputs[place] = self.inputs[before]
         return inputs.reshape(-1, REACH), place, goes_on
 
-    def _forward(self, inputs: np.ndarray, previous: np.ndarray, goes_on: np.ndarray):
-        table, near = self.weights[:2]
-        own, context = table[inputs], table[np.concatenate([previous, inputs], axis=1)]
-        back, seen = _distances()
-        keys, values = context[..., WIDTH : 2 * WIDTH], context[..., 2 * WIDTH : 3 * WIDTH]
-        looks = own[..., :WIDTH] @ keys.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-        looks += np.where(seen, near[back], _NEVER)
-        looks[~goes_on, :, :REACH] = _NEVER
-        looks = _softmax(looks)
-        return own, keys, values, looks, own[..., 3 * WIDTH :] + looks @ values
-
-    def _train(self, ids: np.ndarray, sizes: np.ndarray, rng: np.random.Generator, rounds: int, batch: int = 256) -> None:
-        """Adam on the cross-entropy of the classes."""
-        inputs, place, goes_on = self._blocks(ids, sizes)
-        targets = np.full(inputs.size, -1, np.int64)
-        targets[place] = self.classes[ids]
-        targets = targets.reshape(inputs.shape)
-        moments = [[np.zeros_like(w), np.zeros_like(w)] for w in self.weights]
-        back, seen = _distances()
-        for step in range(1, rounds + 1):
-            rows = rng.integers(0, len(inputs), batch)
-            now, previous = inputs[rows], inputs[np.maximum(rows - 1, 0)]
-            own, keys, values, looks, hidden = self._forward(now, previous, goes_on[rows])
-            wanted, flat = targets[rows].ravel(), hidden.reshape(-1, WIDTH)
-            known = np.flatnonzero(wanted >= 0)
-            table, _, head, members, bias, shares = self.weights
-            error = _softmax(flat @ head + bias)
-            error[known, wanted[known] // MEMBERS] -= 1
-            error[wanted < 0] = 0
-            error /= len(known)
-            d_flat = error @ head.T
-            d_members, d_shares = np.zeros_like(members), np.zeros_like(shares)
-            for group, at in _by_group(wanted, known):
-                inner = _softmax(flat[at] @ members[group] + shares[group])
-                inner[np.arange(len(at)), wanted[at] % MEMBERS] -= 1
-                inner /= len(known)
-                d_flat[at] += inner @ members[group].T
-                d_members[group], d_shares[group] = flat[at].T @ inner, inner.sum(0)
-            d_hidden = d_flat.reshape(hidden.shape)
-            d_looks = d_hidden @ values.transpose(0, 2, 1)
-            d_looks = looks * (d_looks - (d_looks * looks).sum(-1, keepdims=True))
-            d_own = np.zeros_like(own)
-            d_own[..., :WIDTH] = d_looks @ keys * np.float32(WIDTH**-0.5)
-            d_own[..., 3 * WIDTH :] = d_hidden
-            d_context = np.zeros((batch, 2 * REACH, 4 * WIDTH), np.float32)
-            d_context[..., WIDTH : 2 * WIDTH] = d_looks.transpose(0, 2, 1) @ own[..., :WIDTH] * np.float32(WIDTH**-0.5)
-            d_context[..., 2 * WIDTH : 3 * WIDTH] = looks.transpose(0, 2, 1) @ d_hidden
-            where = np.concatenate([now.ravel(), np.concatenate([previous, now], axis=1).ravel()])
-            d_rows = np.concatenate([d_own.reshape(-1, 4 * WIDTH), d_context.reshape(-1, 4 * WIDTH)])
-            order = np.argsort(where, kind="stable")
-            heads = np.flatnonzero(np.diff(where[order], prepend=-1))
-            d_table = np.zeros_like(table)
-            d_table[where[order][heads]] = np.add.reduceat(d_rows[order], heads)
-            d_near = np.bincount(back[seen], d_looks.sum(0)[seen], REACH + 1).astype(np.float32)
-            rate = 0.02 * min(1.0, 2 * (1 - step / (rounds + 1)))
-            for w, d, m in zip(self.weights, (d_table, d_near, flat.T @ error, d_members, error.sum(0), d_shares), moments, strict=True):
-                m[0] += 0.1 * (d - m[0])
-                m[1] += 0.01 * (d * d - m[1])
-                w -= rate * m[0] / (1 - 0.9**step) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
-
     def score(self, ids: np.ndarray, sizes: np.ndarray, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each id given those before it, and of the event that a word starts there.
 
@@ -192,3 +167,87 @@ class AttentionModel:
                 picked = logits[np.arange(len(own)), classes[own] % MEMBERS]
                 scores[own] += picked - np.log(np.exp(logits, out=logits).sum(1))
         return scores, starts
+
+
+class Learner:
+    """Adam on the cross-entropy of a model's classes. Only rows of the table that a step uses are moved by it."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self.model, self.steps, self.before = model, 0, [w.copy() for w in model.weights]
+        self.moments = [[np.zeros_like(w), np.zeros_like(w)] for w in model.weights]
+        #: How often each row of the table was used.
+        self.used = np.zeros(INPUTS, np.int64)
+
+    def learn(self, ids: np.ndarray, sizes: np.ndarray, rate: float) -> None:
+        """Go once over sequences of the given sizes, with a lower rate for batches that are not full."""
+        inputs, place, goes_on = self.model._blocks(ids, sizes)
+        self.used += np.bincount(inputs.ravel()[place], minlength=INPUTS)
+        targets = np.full(inputs.size, -1, np.int32)
+        targets[place] = self.model.classes[ids]
+        inputs = np.concatenate([np.zeros((1, REACH), np.int32), inputs])
+        cuts = np.linspace(0, len(goes_on), max(1, -(-len(goes_on) // BATCH)) + 1).astype(int)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b > a:
+                self._step(inputs[a : b + 1], targets[a * REACH : b * REACH], goes_on[a:b], rate * min(1.0, 2 * (b - a) / BATCH))
+
+    def changes(self) -> np.ndarray:
+        """Changes of the weights times how often they were used, in a form that can be added up."""
+        table, *others = (w - b for w, b in zip(self.model.weights, self.before, strict=True))
+        return np.concatenate([(table * self.used[:, None]).ravel(), self.used, *(w.ravel() * self.used.sum() for w in others)]).astype(np.float32)
+
+    def _step(self, inputs: np.ndarray, wanted: np.ndarray, goes_on: np.ndarray, rate: float) -> None:
+        """``inputs`` begins with the block before the first."""
+        table, near, head, members, bias, shares = self.model.weights
+        back, seen = _distances()
+        scale = np.float32(WIDTH**-0.5)
+        rows = table[inputs]
+        queries, keys, values, rest = (np.ascontiguousarray(rows[..., i * WIDTH : (i + 1) * WIDTH]) for i in range(4))
+        queries = queries[1:] * scale
+        keys, values = (np.concatenate([x[:-1], x[1:]], axis=1) for x in (keys, values))
+        looks = queries @ keys.transpose(0, 2, 1)
+        looks += np.where(seen, near[back], _NEVER)
+        looks[~goes_on, :, :REACH] = _NEVER
+        looks = _softmax(looks)
+        flat = (rest[1:] + looks @ values).reshape(-1, WIDTH)
+
+        known = np.flatnonzero(wanted >= 0)
+        each = np.float32(1 / len(known))
+        error = _softmax(flat @ head + bias)
+        error[known, wanted[known] // MEMBERS] -= 1
+        error[wanted < 0] = 0
+        error *= each
+        d_flat = error @ head.T
+        d_members, d_shares = np.zeros_like(members), np.zeros_like(shares)
+        for group, at in _by_group(wanted, known):
+            own = flat[at]
+            inner = _softmax(own @ members[group] + shares[group])
+            inner[np.arange(len(at)), wanted[at] % MEMBERS] -= 1
+            inner *= each
+            d_flat[at] += inner @ members[group].T
+            d_members[group], d_shares[group] = own.T @ inner, inner.sum(0)
+
+        d_hidden = d_flat.reshape(-1, REACH, WIDTH)
+        d_looks = d_hidden @ values.transpose(0, 2, 1)
+        d_looks -= (d_looks * looks).sum(-1, keepdims=True)
+        d_looks *= looks
+        d_rows = np.zeros_like(rows)
+        d_rows[1:, :, :WIDTH] = d_looks @ keys * scale
+        d_rows[1:, :, 3 * WIDTH :] = d_hidden
+        for i, d in ((1, d_looks.transpose(0, 2, 1) @ queries), (2, looks.transpose(0, 2, 1) @ d_hidden)):
+            d_rows[:-1, :, i * WIDTH : (i + 1) * WIDTH] += d[:, :REACH]
+            d_rows[1:, :, i * WIDTH : (i + 1) * WIDTH] += d[:, REACH:]
+        where = inputs.ravel().astype(np.int16)
+        order = np.argsort(where, kind="stable")
+        heads = np.flatnonzero(np.diff(where[order], prepend=-1))
+        d_table = np.add.reduceat(d_rows.reshape(-1, 4 * WIDTH)[order], heads)
+        d_near = np.bincount(back[seen], d_looks.sum(0)[seen], REACH + 1).astype(np.float32)
+
+        self.steps += 1
+        every = slice(None)
+        changes = (where[order][heads], d_table), (every, d_near), (every, flat.T @ error), (every, d_members), (every, error.sum(0)), (every, d_shares)
+        for w, (at, d), (mean, square) in zip(self.model.weights, changes, self.moments, strict=True):
+            m, v = mean[at], square[at]
+            m = m + np.float32(0.1) * (d - m)
+            v = v + np.float32(0.01) * (d * d - v)
+            mean[at], square[at] = m, v
+            w[at] -= np.float32(rate / (1 - 0.9**self.steps)) * m / (np.sqrt(v / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))

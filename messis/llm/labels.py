@@ -49,12 +49,6 @@ def _fetch(docs: DataFrame, ids: list[int]) -> list[tuple[int, str]]:
     return sorted({r.doc_id: r.text or "" for r in sorted(found, key=lambda r: r.text or "")}.items())
 
 
-def texts_of(docs: DataFrame, ids: DataFrame, number: int) -> list[str]:
-    """Texts of up to ``number`` documents out of ``ids`` (doc_id), chosen by a hash."""
-    chosen = ids.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(number).collect()
-    return [text for _, text in _fetch(docs, [r.doc_id for r in chosen])]
-
-
 def fit_logistic(features: np.ndarray, labels: np.ndarray, share: float, ridge: float = 1e-2) -> np.ndarray:
     """Weights (mean, spread, coefficients and intercept) of a logistic regression, with ``share`` of all weight on label 1."""
     mean, spread = features.mean(0), features.std(0) + 1e-9

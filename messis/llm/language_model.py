@@ -1,6 +1,7 @@
 """Score texts with a language model that mixes causal self-attention over subwords with the corpus's word counts.
 
-The attention model gives every word a probability from its subwords and what precedes them. The share that the word
+The attention model gives every word a probability from its subwords and what precedes them. It learns from all training
+documents in tasks that start from the same weights, which are averaged after each round. The share that the word
 has of all training words is mixed in. Frequent words' counts are broadcast; the rest, however many there are,
 are joined by a shuffle.
 """
@@ -11,18 +12,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from messis.llm.arrays import LOWER, NOT_SPACE, Words, find_words, spread, text_pieces
-from messis.llm.attention import AttentionModel
-from messis.llm.labels import fold, texts_of
+from messis.llm.attention import RATE, AttentionModel, Learner
+from messis.llm.labels import fold
 from messis.llm.vocabulary import encoding, read_ranks, vocabulary_path
 from messis.session import cut_lineage
 from messis.sources.tables import read_table
 
-#: Documents that the attention model is fitted on; word counts cover all training documents.
-SAMPLE = 2000
+#: Parts of the training documents; the tasks' weights are averaged after each.
+ROUNDS = 4
+#: Subwords to learn from at least: fewer are gone over again, up to PASSES times. A task gets SHARE of them or more.
+LEAST, PASSES, SHARE = 4_000_000, 200, 1_000_000
 #: Weight of the word counts in the mixture.
 COUNTED = 0.2
 #: Most words whose counts are broadcast (16 bytes each).
@@ -46,11 +50,10 @@ class Subwords:
         self.words, self.first, self.sizes = np.array([END]), np.zeros(1, np.int64), np.ones(1, np.int64)
         self.ids = np.array([self.end], np.int64)
 
-    def sequence(self, words: Words, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts with an end mark after each, ids per word or mark, and the word hashes with END among them."""
+    def _remember(self, names: np.ndarray, first: np.ndarray, words: Words, data: bytes) -> None:
+        """Find the ids of words that are new; ``first`` is a place of each name among the words."""
         if len(self.words) > RECENT:
             self._forget()
-        names, first = np.unique(words.hashes, return_index=True)
         new = self.words[np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)] != names
         encode = encoding(self.path).encode_ordinary
         spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
@@ -62,10 +65,25 @@ class Subwords:
             self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(sizes) - sizes])[order]
             self.words, self.sizes = merged[order], np.concatenate([self.sizes, sizes])[order]
             self.ids = np.concatenate([self.ids, *found])
-        hashes = np.insert(words.hashes, words.bounds[1:], END)
+
+    def _ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of remembered words, and how many each has."""
         at = np.searchsorted(self.words, hashes)
         sizes = self.sizes[at]
-        return self.ids[np.repeat(self.first[at], sizes) + spread(sizes)], sizes, hashes
+        return self.ids[np.repeat(self.first[at], sizes) + spread(sizes)], sizes
+
+    def sequence(self, words: Words, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts with an end mark after each, ids per word or mark, and the word hashes with END among them."""
+        self._remember(*np.unique(words.hashes, return_index=True), words, data)
+        hashes = np.insert(words.hashes, words.bounds[1:], END)
+        return *self._ids(hashes), hashes
+
+    def count(self, words: Words, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct word hashes, how often each occurs, and how often each id does; without end marks."""
+        names, first, counts = np.unique(words.hashes, return_index=True, return_counts=True)
+        self._remember(names, first, words, data)
+        ids, sizes = self._ids(names)
+        return names, counts, np.bincount(ids, np.repeat(counts, sizes), self.end + 1)
 
 
 def _blobs(rows: np.ndarray, tasks: int) -> tuple[np.ndarray, list[bytes]]:
@@ -77,18 +95,26 @@ def _blobs(rows: np.ndarray, tasks: int) -> tuple[np.ndarray, list[bytes]]:
     return full, [rows[cuts[i] : cuts[i + 1]].tobytes() for i in full]
 
 
-def _count_words(tasks: int):
+def _count_words(tasks: int, path: str):
+    """Counts of words by bucket, and of subword ids in as many further buckets."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(path)
         for batch in batches:
             words, counts = [np.array([END])], [np.array([batch.num_rows])]
+            ids = np.zeros(subwords.end + 1)
+            ids[subwords.end] = batch.num_rows
             for _, offsets, data in text_pieces(batch["text"]):
-                for store, found in zip((words, counts), np.unique(find_words(offsets, data, NOT_SPACE).hashes, return_counts=True), strict=True):
-                    store.append(found)
+                names, number, more = subwords.count(find_words(offsets, data, NOT_SPACE), LOWER[data].tobytes())
+                words.append(names)
+                counts.append(number)
+                ids += more
             names, which = np.unique(np.concatenate(words), return_inverse=True)
-            rows = np.empty(len(names), _COUNT)
-            rows["word"], rows["count"] = names, np.bincount(which, np.concatenate(counts))
-            full, blobs = _blobs(rows, tasks)
-            yield pa.record_batch([pa.array(full, pa.int64()), pa.array(blobs, pa.binary())], names=["bucket", "words"])
+            for first, kinds, number in ((0, names, np.bincount(which, np.concatenate(counts))), (tasks, np.flatnonzero(ids), ids[ids > 0])):
+                rows = np.empty(len(kinds), _COUNT)
+                rows["word"], rows["count"] = kinds, number
+                full, blobs = _blobs(rows, tasks)
+                yield pa.record_batch([pa.array(first + full, pa.int64()), pa.array(blobs, pa.binary())], names=["bucket", "words"])
 
     return run
 
@@ -120,6 +146,59 @@ def _at_least(least: int):
     return run
 
 
+_CHANGES = "part long, task long, changes binary"
+
+
+def _learn(shared, parts: int, passes: int, rate: float):
+    """What a task changes in the weights by learning from its texts, cut into parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, path = shared.value
+        learner, subwords = Learner(model.copy()), Subwords(path)
+        for batch in batches:
+            for _, offsets, data in text_pieces(batch["text"]):
+                words = find_words(offsets, data, NOT_SPACE)
+                ids, each, _ = subwords.sequence(words, LOWER[data].tobytes())
+                sizes = np.diff(np.cumsum(each)[np.cumsum(np.diff(words.bounds) + 1) - 1], prepend=0)
+                for _ in range(passes):
+                    learner.learn(ids, sizes, rate)
+        if learner.steps:
+            blobs = [x.tobytes() for x in np.array_split(learner.changes(), parts)]
+            task = np.full(parts, TaskContext.get().partitionId())
+            yield pa.record_batch([pa.array(np.arange(parts)), pa.array(task), pa.array(blobs, pa.binary())], names=["part", "task", "changes"])
+
+    return run
+
+
+def _add_changes(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(x.as_buffer(), np.float32) for x in table.sort_by("task")["changes"]], axis=0, dtype=np.float64)
+    return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "changes": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
+def _train(training: DataFrame, counts: np.ndarray, path: str, parts: int) -> AttentionModel:
+    """Learn from all rows of ``training`` (doc_id, text), in which the subword ids occur ``counts`` times.
+
+    The number of steps grows with the texts. Only weights pass through the driver, already added up.
+    """
+    end = len(counts) - 1
+    begins = np.zeros(len(counts), bool)
+    begins[end] = True
+    for piece, rank in read_ranks(path).items():
+        begins[rank] = piece[:1] == b" "
+    model = AttentionModel.untrained(counts, begins, end)
+    total = int(counts.sum())
+    passes = min(PASSES, -(-LEAST // max(total, 1)))
+    for number in range(ROUNDS if total else 0):
+        shared = training.sparkSession.sparkContext.broadcast((model, path))
+        texts = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text").coalesce(max(1, total // SHARE))
+        changes = texts.mapInArrow(_learn(shared, parts, passes, RATE * min(1.0, 2 * (1 - (number + 0.5) / ROUNDS))), _CHANGES)
+        found = changes.groupBy("part").applyInArrow(_add_changes, "part long, changes binary").collect()
+        shared.destroy()
+        if found:
+            model.move(np.concatenate([np.frombuffer(r.changes, np.float32) for r in sorted(found, key=lambda r: r.part)]))
+    return model
+
+
 def _mixed(counts: np.ndarray, scores: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
     """Base and model log10 probabilities of words with these counts and natural log scores of their subwords."""
     base = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
@@ -194,7 +273,9 @@ def text_probabilities(docs: DataFrame, learn: Column | None = None, vocabulary:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     training = docs if learn is None else docs.where(learn)
-    counts = cut_lineage(training.select("text").mapInArrow(_count_words(tasks), "bucket long, words binary").groupBy("bucket").applyInArrow(_add_counts, _TOTALS))
+    path = vocabulary_path(vocabulary)
+    counted = cut_lineage(training.select("text").mapInArrow(_count_words(tasks, path), "bucket long, words binary").groupBy("bucket").applyInArrow(_add_counts, _TOTALS))
+    counts = counted.where(F.col("bucket") < tasks)
     totals = counts.select("total", "distinct_words", "sizes").collect()
     total, distinct = sum(r.total for r in totals), sum(r.distinct_words for r in totals)
     sizes = np.sum([r.sizes for r in totals], axis=0) if totals else np.zeros(48)
@@ -203,19 +284,11 @@ def text_probabilities(docs: DataFrame, learn: Column | None = None, vocabulary:
     frequent = np.concatenate([np.zeros(1, _LONG_COUNT), *(np.frombuffer(x, _LONG_COUNT) for x in parts)])
     frequent = frequent[np.argsort(frequent["word"])]
 
-    path = vocabulary_path(vocabulary)
-    subwords = Subwords(path)
-    begins = np.zeros(subwords.end + 1, bool)
-    begins[subwords.end] = True
-    for piece, rank in read_ranks(path).items():
-        begins[rank] = piece[:1] == b" "
-    ids, lengths = [np.array([subwords.end])], [np.array([1])]
-    for _, offsets, data in text_pieces(pa.array(texts_of(docs, training.select("doc_id"), SAMPLE), pa.string())):
-        words = find_words(offsets, data, NOT_SPACE)
-        found, each, _ = subwords.sequence(words, LOWER[data].tobytes())
-        ids.append(found)
-        lengths.append(np.diff(np.cumsum(each)[np.cumsum(np.diff(words.bounds) + 1) - 1], prepend=0))
-    model = AttentionModel(np.concatenate(ids), np.concatenate(lengths), begins, subwords.end)
+    subwords = np.zeros(encoding(path).n_vocab + 1)
+    for r in counted.where(F.col("bucket") >= tasks).select("words").collect():
+        found = np.frombuffer(r.words, _LONG_COUNT)
+        subwords[found["word"].astype(np.int64)] = found["count"]
+    model = _train(training, subwords, path, tasks)
 
     shared = spark.sparkContext.broadcast((model, path, frequent, total, distinct))
     scored = cut_lineage(docs.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInArrow(_score(shared, tasks), _SCORED))

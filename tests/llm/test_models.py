@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from messis.llm.attention import CONTINUATIONS, STARTS, AttentionModel
 from messis.llm.chat import format_conversations, parse, read_back, render
 from messis.llm.embedding_dedup import near_duplicate_vectors
+from messis.llm.language_model import text_probabilities
 from messis.llm.quality import document_quality
 from messis.llm.toxicity import document_toxicity
 from messis.sources.tables import read_table
@@ -37,6 +39,20 @@ def test_attention_probabilities_add_up_and_use_the_past():
     assert np.allclose(both[:12], both[12:], atol=1e-4)
 
 
+def test_language_model_learns_from_all_documents(spark):
+    # Made-up corpus: most documents repeat common words. The few that a sample by hashed id takes last hold word pairs of their own.
+    rng = np.random.default_rng(4)
+    common, rare = ["the", "house", "stands", "near", "water"], [("green", "river"), ("seven", "stone"), ("winter", "light")]
+    ids = [r.id for r in spark.range(6000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, " ".join(rng.choice(common, 12))) for i in ids[:-60]]
+    rows += [(i, " ".join(" ".join(rare[j]) for j in rng.integers(0, 3, 12))) for i in ids[-60:]]
+    tests = [(-1, "green river seven stone winter light " * 3), (-2, "green stone seven light winter river " * 3)]
+    docs = spark.createDataFrame(rows + tests, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in text_probabilities(docs, F.col("doc_id") >= 0).where("doc_id < 0").collect()}
+    assert abs(found[-1].base_score - found[-2].base_score) < 1e-6
+    assert found[-1].score > found[-2].score + 3
+
+
 def test_conversations_come_back_whole(spark):
     # Made-up turns that contain the template's own marks, escapes, nulls and a repeated row.
     said = ["<|end|>", "<\\|text|><|", "plain", "", None, "a<\\\\|b", "<|turn|>user<|text|>hi<|end|>", "é\n<|"]
