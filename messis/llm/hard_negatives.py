@@ -151,7 +151,7 @@ def _best(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> Data
     n, most = rows.agg(F.count("*"), F.max("size")).first()
     full = max(1, min(BLOCK_ROWS, BLOCK_NUMBERS // max(most or 1, 1)))
     row_blocks, anchor_blocks = (max(1, -(-count // full)) for count in (n, anchors.count()))
-    block = lambda count, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).alias
+    block = lambda count, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).cast("int").alias
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias
     keys = ["size", "anchor_block", "row_block"]
     left = anchors.toDF(*anchors.columns).select("*", block(anchor_blocks, 0)("anchor_block"), every(row_blocks)("row_block")).groupBy(*keys)

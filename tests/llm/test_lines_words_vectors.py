@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from messis.llm import hard_negatives as mining
 from messis.llm.hard_negatives import hard_negatives, score_bounds
 from messis.llm.line_dedup import keep_bitmaps, without_repeated_lines
 from messis.llm.spelling import near_words, spelling_variants
@@ -117,8 +118,11 @@ def plain_negatives(rows, every: int) -> set[tuple[int, int, int, int, int, int]
     return out
 
 
-def test_hard_negatives_equal_those_of_all_pairs(spark):
-    """Made-up vectors around a few centres with many copies, ties, odd rows and two lengths."""
+@pytest.mark.parametrize("block", [100, 10_000])
+def test_hard_negatives_equal_those_of_all_pairs(spark, monkeypatch, block):
+    """Made-up vectors around a few centres with many copies, ties, odd rows and two lengths; in one block and in many."""
+    monkeypatch.setattr(mining, "BLOCK_ROWS", block)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(6, 12))
     rows = [(i, [float(v) for v in centres[i % 6] + rng.normal(size=12) * rng.choice([0, 0.3, 1])], int(rng.integers(3))) for i in range(900)]
@@ -128,6 +132,7 @@ def test_hard_negatives_equal_those_of_all_pairs(spark):
     table = spark.createDataFrame([(*r, 3) for r in rows], "vec_id long, embedding array<float>, label int, windows int")
     stored = [(r.vec_id, r.embedding, r.label) for r in table.collect()]
     got = [tuple(r) for r in hard_negatives(table, F.col("vec_id") % 10 == 0).collect()]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = plain_negatives(stored, 10)
     assert len(want) > 500
     assert len(got) == len(want) and set(got) == want
