@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from messis.session import cut_lineage
 from messis.sources.tables import read_table
 
 SPACE = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def line_key(line: Column) -> Column:
-    """The line without ASCII white space at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(SPACE))
+def lower_ascii(bare: Column) -> Column:
+    """The text with A-Z in lower case."""
     ascii_only = F.octet_length(bare) == F.char_length(bare)
     return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, UPPER, UPPER.lower()))
 
@@ -40,12 +40,13 @@ def keep_bitmaps(docs: DataFrame, shortest: int = 10) -> DataFrame:
     ``keep`` lists (block, bits) for the blocks of 64 lines that lose some: bit i tells whether line 64 * block + i
     stays. Blocks that are not listed stay whole. ``text_key`` is the 64-bit hash of the text.
 
-    Lines whose key (see ``line_key``) has at least ``shortest`` code points and occurs in several documents stay only
-    in the document with the smallest doc_id; there all of them stay. Rows that share a doc_id are one document, rows
+    Lines count as equal without ASCII white space at their ends and with A-Z in lower case. Those of at least ``shortest`` code
+    points that occur in several documents stay only in the document with the smallest doc_id; there all of them stay. Rows that share a doc_id are one document, rows
     without a doc_id take no part, a null or empty text is one empty line, and other columns are ignored.
     """
     lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(docs["text"]).alias("text_key"), F.posexplode(_lines(docs["text"])).alias("position", "line"))
-    keyed = lines.select("doc_id", "text_key", "position", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= shortest)
+    bare = lines.withColumn("line", F.btrim("line", F.lit(SPACE))).where(F.char_length("line") >= shortest)
+    keyed = bare.select("doc_id", "text_key", "position", lower_ascii(F.col("line")).alias("key"))
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = keyed.select(
         F.xxhash64("key").alias("hash"),
@@ -55,7 +56,8 @@ def keep_bitmaps(docs: DataFrame, shortest: int = 10) -> DataFrame:
         "text_key",
         "position",
     )
-    ranged = hashed.repartitionByRange("hash", "more_hash", "slice")
+    # finding the ranges reads the hashes once more, which is cheaper than reading the texts again
+    ranged = cut_lineage(hashed).repartitionByRange("hash", "more_hash", "slice")
     line = ["hash", "more_hash", "slice"]
     first = F.first("doc_id").over(Window.partitionBy(*line).orderBy("doc_id", "position"))
     sliced = ranged.withColumn("first_doc", first)
