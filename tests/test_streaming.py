@@ -95,3 +95,26 @@ def test_batch_that_failed_halfway_is_replaced(spark, monkeypatch):
             assert "stopped" in str(stop)
     again = run_monthly_upsert(spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=schema).collect()
     assert [(r.qty, r.lines) for r in again] == [(105.0, 2)]
+
+
+def test_batch_rewrites_only_its_months_and_shows_up_whole(spark):
+    """A batch copies the months it touches; an unfinished list of copies is never read."""
+    from messis.streaming.invoice_upsert import _valid_copies, read_totals
+
+    root = tempfile.mkdtemp(prefix="upsert-months-")
+    line = "select {0} line_id, timestamp'2024-{1}-10' dh_emi, timestamp'2024-03-{2}' received_at, 'b' codfil, 'p' cod, {3} qcom"
+    lines = [line.format(1, "01", 11, "0.1D"), line.format(2, "01", 11, "0.2D"), line.format(3, "02", 11, "5D")]
+    spark.sql(" union all ".join(lines)).write.parquet(f"{root}/inbox/part=1")
+    schema = spark.read.parquet(f"{root}/inbox/part=1").schema
+    run_monthly_upsert(spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=schema)
+    assert _valid_copies(spark, f"{root}/t") == {"2024-01-01": 0, "2024-02-01": 0}
+    # line 2 loses its quantity, and the rest must be exactly what line 1 brought
+    spark.sql(line.format(2, "01", 12, "cast(null as double)")).write.parquet(f"{root}/inbox/part=2")
+    got = run_monthly_upsert(spark, f"{root}/inbox", f"{root}/t", f"{root}/c", schema=schema)
+    assert _valid_copies(spark, f"{root}/t") == {"2024-01-01": 1, "2024-02-01": 0}
+    want = [(0.1, 2), (5.0, 1)]
+    assert [(r.qty, r.lines) for r in got.orderBy("month").collect()] == want
+    os.makedirs(f"{root}/t/versions/2")
+    with open(f"{root}/t/versions/2/part-0.json", "w") as unfinished:
+        unfinished.write('{"month": "2024-01-01", "batch": 2}')
+    assert [(r.qty, r.lines) for r in read_totals(spark, f"{root}/t").orderBy("month").collect()] == want
