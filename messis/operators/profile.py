@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from messis.operators.quantiles import quantiles, ranged_counts
+
 
 def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Join a one-row table of scalar statistics onto every row (broadcast, one row)."""
@@ -20,30 +22,18 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
 
 
 def describe_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """count, mean, sample std (null for one value), min, exact quartiles (linear interpolation), max."""
-    q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.min(value).alias("min"),
-            q.alias("_q"),
-            F.max(value).alias("max"),
-        )
-        .select(
-            *keys,
-            "n",
-            "mean",
-            "std",
-            F.col("min").cast("double").alias("min"),
-            F.col("_q")[0].alias("q25"),
-            F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q75"),
-            F.col("max").cast("double").alias("max"),
-        )
+    """count, mean, sample std (null for one value), min, exact quartiles (linear interpolation), max.
+
+    All of it is computed from counts of distinct values, see :mod:`messis.operators.quantiles`.
+    """
+    counts = ranged_counts(df, keys, value)
+    n, x = F.col("n"), F.col("value")
+    means = counts.groupBy("group").agg((F.sum(x * n) / F.sum("n")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
+    spread = counts.join(means, "group").groupBy("group", "mean", "min", "max").agg(F.sum(n * (x - F.col("mean")) ** 2).alias("squares"))
+    q = F.col("quantiles")
+    std = F.sqrt(F.col("squares") / F.when(n > 1, n - 1))
+    return quantiles(counts, [0.25, 0.5, 0.75]).join(spread, "group").select(
+        "group.*", "n", "mean", std.alias("std"), "min", q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"), "max"
     )
 
 
@@ -141,22 +131,17 @@ def density_curve(values: DataFrame, value: str, points: int = 200) -> DataFrame
 
 def box_stats(values: DataFrame, key: str, value: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier counts per group of observed values."""
-    v = values.where(F.col(value).isNotNull())
-    q = v.groupBy(key).agg(
-        F.count("*").alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    joined = v.join(F.broadcast(q), key)
-    val = F.col(value)
-    agg = joined.groupBy(key).agg(
-        F.min(F.when(val >= lo_fence, val)).alias("whisker_low"),
-        F.max(F.when(val <= hi_fence, val)).alias("whisker_high"),
-        F.count_if((val < lo_fence) | (val > hi_fence)).alias("outliers"),
-    )
-    return q.join(agg, key).select(key, "n", "q1", "median", "q3", "whisker_low", "whisker_high", F.col("outliers").cast("bigint"))
+    counts = ranged_counts(values, [key], value)
+    q = F.col("quantiles")
+    boxes = quantiles(counts, [0.25, 0.5, 0.75]).select("group", F.col("n").alias("total"), q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
+    low, high = (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))), (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
+    x = F.col("value")
+    inside = (x >= low) & (x <= high)
+    return counts.join(boxes, "group").groupBy("group", "total", "q1", "median", "q3").agg(
+        F.min(F.when(x >= low, x)).alias("whisker_low"),
+        F.max(F.when(x <= high, x)).alias("whisker_high"),
+        F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).cast("bigint").alias("outliers"),
+    ).select("group.*", F.col("total").alias("n"), "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 def length_distribution(lengths: DataFrame, length: str, label: str = "products", cutoff: float = 80.0) -> DataFrame:
