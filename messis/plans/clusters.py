@@ -50,7 +50,7 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1..10 on standardised product profiles."""
     prof = product_profiles(read_table(spark, data_dir, "product_sales"))
     z = cluster.standardize(prof, ["mean", "std", "n"])
-    return cluster.elbow(z, "codigo", ["mean_z", "std_z", "n_z"], range(1, 11))
+    return cluster.elbow(z, ["mean_z", "std_z", "n_z"], range(1, 11))
 
 
 def pattern_clusters(features: DataFrame, key: str = "codigo") -> DataFrame:
