@@ -81,6 +81,28 @@ def lag_correlation(
     )
 
 
+def group_lag_correlation(target: DataFrame, drivers: DataFrame, group: str, key: str = "driver", values=("y", "adjusted"), max_lag: int = 12, min_n: int = 3) -> DataFrame:
+    """Correlate several values of each group's series with the drivers of that group 0..max_lag calendar months earlier.
+
+    ``target`` has (group, month, *values) and ``drivers`` (group, key, month, value). There is one row per (group, driver, lag) for every driver
+    of every group of ``target``, with the number of pairs n and ``pearson_<value>`` and ``spearman_<value>`` for each of
+    ``values``, null for under ``min_n`` pairs or a constant side.
+    """
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
+    shifted = drivers.where(F.col("value").isNotNull()).select(group, key, lags, "month", F.col("value").alias("x"))
+    pairs = shifted.withColumn("month", F.add_months("month", F.col("lag"))).join(target, [group, "month"])
+    keys = [group, key, "lag"]
+    ranked = with_average_ranks(pairs, keys, ["x", *values])
+    varies = lambda v: (F.count("*") >= min_n) & (F.min("x") < F.max("x")) & (F.min(v) < F.max(v))
+    stats = ranked.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        *[F.when(varies(v), pearson("x", v)).alias(f"pearson_{v}") for v in values],
+        *[F.when(varies(v), pearson("x_rank", f"{v}_rank")).alias(f"spearman_{v}") for v in values],
+    )
+    grid = target.select(group).distinct().join(drivers.select(group, key).distinct(), group).select(group, key, lags)
+    return grid.join(stats, keys, "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+
 def cross_correlation(
     target: DataFrame,
     drivers: DataFrame,

@@ -150,29 +150,34 @@ def _stack(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def _decompose_batches(key: str, min_len: int, with_parts: bool):
+    """Decompose the series of each batch that have the same length as one matrix."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pdf = pdf[pdf["y"].map(len) >= min_len]
-            for start in range(0, len(pdf), CHUNK):
-                part = pdf.iloc[start : start + CHUNK]
-                y = _stack(part)
-                seasonal, trend, resid = stl_batch(y)
-                var_r = resid.var(axis=1)
-                var_sr = (seasonal + resid).var(axis=1)
-                var_s = seasonal.var(axis=1)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    a = np.where(var_sr > 0, 1.0 - var_r / var_sr, np.nan)
-                    denom = var_s + var_r
-                    b = np.where(denom > 0, np.clip(1.0 - var_r / denom, 0.0, 1.0), 0.0)
-                b = np.where((y > 0).sum(axis=1) < 6, 0.0, b)
-                out = {key: part[key].to_numpy(), "strength_a": a, "strength_b": b}
-                if with_parts:
-                    out.update(seasonal=list(seasonal), trend=list(trend), resid=list(resid))
-                yield pd.DataFrame(out)
+            lengths = pdf["y"].map(len)
+            for _, same in pdf[lengths >= min_len].groupby(lengths):
+                for start in range(0, len(same), CHUNK):
+                    yield _decompose(same.iloc[start : start + CHUNK], key, with_parts)
 
     return run
 
 
+def _decompose(part: pd.DataFrame, key: str, with_parts: bool) -> pd.DataFrame:
+    y = _stack(part)
+    seasonal, trend, resid = stl_batch(y)
+    var_r = resid.var(axis=1)
+    var_sr = (seasonal + resid).var(axis=1)
+    denom = seasonal.var(axis=1) + var_r
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = np.where(var_sr > 0, 1.0 - var_r / var_sr, np.nan)
+        b = np.where(denom > 0, np.clip(1.0 - var_r / denom, 0.0, 1.0), 0.0)
+    b = np.where((y > 0).sum(axis=1) < 6, 0.0, b)
+    out = {key: part[key].to_numpy(), "strength_a": a, "strength_b": b}
+    if with_parts:
+        out.update(seasonal=list(seasonal), trend=list(trend), resid=list(resid))
+    return pd.DataFrame(out)
+
+
 def stl_arrays(series: DataFrame, key: str, min_len: int = 24, with_parts: bool = True) -> DataFrame:
     """Robust STL (period 12; spans 7, 23, 13; 2 inner, 15 outer passes) of every series of ``min_len`` or more.
 
@@ -204,6 +209,22 @@ def stl_decompose(series: DataFrame, key: str, months: list, min_len: int = 24)
     )
 
 
+def seasonally_adjust(values: DataFrame, key: str, value: str = "y", min_len: int = 24) -> DataFrame:
+    """Return (key, month, y, adjusted) for every month of each series, from its own first month to its last.
+
+    ``values`` has one row per (key, month). Months without a row count as 0. ``adjusted`` leaves out the seasonal part of the robust
+    decomposition; series under ``min_len`` months keep their values.
+    """
+    found = values.groupBy(key).agg(
+        F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("months"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.col(value).alias("v")))).alias("at"),
+    )
+    series = found.select(key, "months", F.transform("months", lambda m: F.coalesce(F.element_at("at", m), F.lit(0.0))).alias("y"))
+    seasonal = stl_arrays(series, key, min_len).select(key, "seasonal")
+    pairs = F.arrays_zip(F.col("months").alias("month"), F.col("y").alias("y"), F.coalesce("seasonal", F.transform("y", lambda _: F.lit(0.0))).alias("s"))
+    return series.join(seasonal, key, "left").select(key, F.explode(pairs).alias("p")).select(key, "p.month", "p.y", (F.col("p.y") - F.col("p.s")).alias("adjusted"))
+
+
 def seasonal_strength(series: DataFrame, key: str, min_len: int = 24) -> DataFrame:
     """Two seasonal-strength variants per series from robust STL (see module docs).
 

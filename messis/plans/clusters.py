@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from messis.operators import cluster, profile, timeseries
 from messis.operators.panel import product_month_demand, product_series
+from messis.session import cut_lineage
 from messis.sources.invoices import current_lines
 from messis.sources.tables import read_table
 
@@ -46,6 +47,22 @@ def product_profiles(sales: DataFrame) -> DataFrame:
     return prof.select("codigo", "mean", "std", F.col("n").cast("double").alias("n"))
 
 
+def seasonal_profile_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean product demand per calendar month for three product clusters by demand level, spread and history."""
+    demand = cut_lineage(product_month_demand(read_table(spark, data_dir, "product_sales")))
+    profiles = profile.entity_profile(demand, "codigo", "y").select("codigo", "mean", "std", F.col("n").cast("double").alias("n"))
+    z = cluster.standardize(profiles, ["mean", "std", "n"])
+    labels, _, _ = cluster.kmeans(z, "codigo", ["mean_z", "std_z", "n_z"], 3)
+    centres = cluster_centres(profiles.join(labels, "codigo"), ["mean", "std", "n"])
+    months = demand.join(labels, "codigo").groupBy("cluster", F.month("month").alias("calendar_month"))
+    return months.agg(F.count("*").alias("product_months"), F.avg("y").alias("mean_demand")).join(centres, "cluster")
+
+
+def cluster_centres(labelled: DataFrame, features: list[str]) -> DataFrame:
+    """Per cluster the means of three unstandardised features, as centre_mean, centre_std and centre_n."""
+    return labelled.groupBy("cluster").agg(*[F.avg(c).alias(name) for c, name in zip(features, ("centre_mean", "centre_std", "centre_n"), strict=True)])
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1..10 on standardised product profiles."""
     prof = product_profiles(read_table(spark, data_dir, "product_sales"))

@@ -9,7 +9,7 @@ from messis.operators import forecast
 from messis.operators.profile import attach_scalars
 from messis.plans.clusters import label_branches
 from messis.sources.invoices import current_lines, with_utc_calendar
-from messis.sources.tables import read_table, write_parquet
+from messis.sources.tables import read_table, save_output
 
 
 def inverse_frequency_weights(df: DataFrame, key: str) -> DataFrame:
@@ -45,10 +45,5 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the feature table; when ``output_dir`` is given, write it there (overwrite) and read it back."""
-    table = feature_table(spark, data_dir)
-    if output_dir:
-        path = f"{output_dir.rstrip('/')}/feature_table"
-        write_parquet(table, path)
-        return spark.read.parquet(path)
-    return table
+    """Build, write and return the table ``feature_table``."""
+    return save_output(feature_table(spark, data_dir), "feature_table", output_dir)

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from messis.functions.dates import month_from_parts
+from messis.functions.text import COMMODITY_RULES, commodity_of
 from messis.operators.profile import sum_or_zero
 from messis.operators.window import shortest_cover
 from messis.sources import credit, crops
 from messis.sources.indicators import parse_indicator_feed
 from messis.sources.invoices import current_lines
 from messis.sources.places import resolve_places
-from messis.sources.tables import read_table, write_parquet
+from messis.sources.tables import read_table, save_output
 
 
 def credit_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +133,30 @@ def regional_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_enrichment_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the enriched sales table; when ``output_dir`` is given, write it there (overwrite)."""
-    enriched = regional_enrichment(spark, data_dir)
-    if output_dir:
-        write_parquet(enriched, f"{output_dir.rstrip('/')}/enriched_sales")
-        return spark.read.parquet(f"{output_dir.rstrip('/')}/enriched_sales")
-    return enriched
+    """Build, write and return the table ``enriched_sales``."""
+    return save_output(regional_enrichment(spark, data_dir), "enriched_sales", output_dir)
+
+
+def crop_market_gap_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per municipality, each commodity's share of the area grown minus its share of the value sold.
+
+    Writes and returns the table ``crop_market_gap`` with five rows for every municipality that has sales and crops.
+    """
+    lines = _resolved_current_lines(spark, data_dir, columns=["xmun", "xprod", "qcom", "vuncom"])
+    value = F.coalesce(F.col("qcom") * F.col("vuncom"), F.lit(0.0))
+    sales = lines.groupBy("cod_ibge", commodity_of("xprod").alias("commodity")).agg(F.sum(value).alias("sold"))
+    sheet = crops.complete_crop_sheet(read_table(spark, data_dir, "crop_production")).where("quant_produzida_t IS NOT NULL")
+    grown = sheet.groupBy("cod_ibge", commodity_of("produto").alias("commodity")).agg(F.sum("percentual_utilizado").alias("area"))
+    known = "cod_ibge IS NOT NULL AND commodity IS NOT NULL"
+    amounts = sales.where(known).join(grown.where(known), ["cod_ibge", "commodity"], "full")
+    rules = [label for _, label in COMMODITY_RULES]
+    amount = lambda c, name: F.coalesce(F.sum(F.when(F.col("commodity") == name, F.col(c))), F.lit(0.0))
+    rows = F.array(*[F.struct(F.lit(name).alias("commodity"), amount("area", name).alias("area"), amount("sold", name).alias("sold")) for name in rules])
+    municipal = amounts.groupBy("cod_ibge").agg(F.sum("area").alias("all_area"), F.sum("sold").alias("all_sold"), rows.alias("rows"))
+    both = municipal.where("all_area IS NOT NULL AND all_sold IS NOT NULL").select("cod_ibge", "all_area", "all_sold", F.explode("rows").alias("row"))
+    share = lambda c: F.when(F.col(f"all_{c}") > 0, F.col(f"row.{c}") / F.col(f"all_{c}"))
+    shares = both.select("cod_ibge", "row.commodity", share("area").alias("area_share"), share("sold").alias("sales_share"))
+    return save_output(shares.withColumn("gap", F.col("area_share") - F.col("sales_share")), "crop_market_gap", output_dir)
 
 
 def indicator_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from messis.functions.dates import utc_date
 from messis.functions.text import COMMODITY_RULES, commodity_rank
 from messis.operators import profile
 from messis.operators.panel import dense_panel, product_month_demand, resample_monthly
+from messis.session import cut_lineage
 from messis.sources.invoices import current_lines, with_utc_calendar
 from messis.sources.places import place_resolution as resolve_spellings
 from messis.sources.tables import read_table
@@ -200,3 +202,32 @@ def demand_in_base_units(spark: SparkSession, data_dir: str) -> DataFrame:
     scale = F.when(word == "T", 1000.0).when(word.isin("G", "ML"), 0.001).otherwise(1.0)
     size = F.when(number != "", number.cast("double")).otherwise(1.0) * scale
     return lines.groupBy("tipo", "month", unit.alias("unit")).agg(F.sum(F.col("qcom") * size).alias("amount"), F.count("*").alias("lines"))
+
+
+def demand_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's demand was known one to twelve months on, before late and corrected lines came in.
+
+    A version of a line is valid from the month after it was received until the month in which the next one is, so versions are
+    first added up by month and by the ages at which they are valid.
+    """
+    number = lambda ts: (F.year(utc_date(ts)) * 12 + F.month(utc_date(ts)) - 1).cast("int")
+    lines = _invoices(spark, data_dir).select("line_id", "received_at", number("dh_emi").alias("month"), number("received_at").alias("received"), F.col("qcom").cast("double").alias("qcom"))
+    last = lines.agg(F.max("received").alias("last"))
+    versions = lines.groupBy("line_id").agg(F.sort_array(F.collect_set(F.struct("received_at", "month", "received", "qcom"))).alias("v"))
+    ended = F.transform("v", lambda x, i: F.struct(x["month"].alias("month"), x["received"].alias("received"), x["qcom"].alias("qcom"), F.get("v", i + 1)["received"].alias("replaced")))
+    each = versions.select(F.explode(ended).alias("x")).select("x.*")
+    final = F.col("replaced").isNull()
+    first_age = F.greatest(F.lit(1), F.col("received") + 1 - F.col("month"))
+    last_age = F.least(F.lit(12), F.coalesce(F.col("replaced") - F.col("month"), F.lit(12)))
+    spans = each.groupBy("month", first_age.alias("from_age"), last_age.alias("to_age"), final.alias("final")).agg(F.count("*").alias("lines"), F.sum("qcom").alias("qty"))
+    spans = cut_lineage(spans)
+    totals = spans.where("final").groupBy("month").agg(F.sum("lines").alias("final_lines"), F.coalesce(F.sum("qty"), F.lit(0.0)).alias("final_qty"))
+    ages = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("age")
+    grid = profile.attach_scalars(totals, last).select("*", ages).where(F.col("month") + F.col("age") <= F.col("last"))
+    valid = spans.where("from_age <= to_age").select("month", F.explode(F.sequence("from_age", "to_age")).alias("age"), "lines", "qty")
+    known = valid.groupBy("month", "age").agg(F.sum("lines").alias("known_lines"), F.sum("qty").alias("known_qty"))
+    report = grid.join(known, ["month", "age"], "left").withColumn("known_lines", F.coalesce("known_lines", F.lit(0)))
+    month = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return report.select(
+        month.alias("month"), "age", "known_lines", F.coalesce("known_qty", F.lit(0.0)).alias("known_qty"), "final_lines", "final_qty", (F.col("known_lines") / F.col("final_lines")).alias("completeness")
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from messis.session import scratch_path
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -33,3 +35,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write a table as delimited text with a header, replacing what is there."""
     df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+
+
+def save_output(df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+    """Write a job's output as the table ``name`` under ``output_dir`` and return it read back.
+
+    A table of that name there is replaced. Without ``output_dir`` it goes to a fresh folder under the session's checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = f"{(output_dir or scratch_path(spark, 'output')).rstrip('/')}/{name}"
+    write_parquet(df, path)
+    return spark.read.parquet(path)
