@@ -1,44 +1,65 @@
-"""Seasonal ARIMA (p,1,q)(P,1,Q)_s with regressors, fitted by conditional sum of squares.
-
-The series and regressors are differenced once and once seasonally; the
-regression coefficients come from least squares on the differenced data and
-the ARMA(1,1)(1,1)_s error parameters from a bounded Nelder-Mead search of the
-conditional sum of squares (parameters mapped through tanh, so the fit stays
-stationary and invertible). Forecasts run the error recursion forward with
-zero future shocks and integrate the differences back.
+"""Seasonal ARIMA (1,1,1)(1,1,1)_s with regressors, fitted by exact maximum likelihood.
+
+The series and its regressors are differenced once and once seasonally. What the regressors leave follows a
+stationary ARMA(1,1)(1,1)_s process, whose autocovariances give the joint density of all observations, the
+first ones included. Regression coefficients and the variance follow from the four ARMA parameters by generalised least squares, so
+only these four are searched. Forecasts are the expected values given the whole series.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
+#: Points of the spectrum; autocovariances of processes within LARGEST are exact to about 1e-6.
+GRID = 1 << 14
+#: Largest absolute value of an ARMA parameter, which keeps the process stationary and invertible.
+LARGEST = 0.99
+
 
 def _difference(x: np.ndarray, season: int) -> np.ndarray:
     d1 = x[1:] - x[:-1]
     return d1[season:] - d1[:-season]
 
 
-def _residuals(u: np.ndarray, params: np.ndarray, season: int) -> np.ndarray:
-    phi, theta, sphi, stheta = np.tanh(params)
-    n = len(u)
-    e = np.zeros(n)
-    for t in range(n):
-        ar = 0.0
-        if t >= 1:
-            ar += phi * u[t - 1]
-        if t >= season:
-            ar += sphi * u[t - season]
-        if t >= season + 1:
-            ar -= phi * sphi * u[t - season - 1]
-        ma = 0.0
-        if t >= 1:
-            ma += theta * e[t - 1]
-        if t >= season:
-            ma += stheta * e[t - season]
-        if t >= season + 1:
-            ma += theta * stheta * e[t - season - 1]
-        e[t] = u[t] - ar - ma
-    return e
+def autocovariances(params: np.ndarray, season: int, count: int) -> np.ndarray:
+    """Autocovariances at lags 0..count-1 of the process with unit shocks and the parameters (ar, ma, seasonal ar, seasonal ma)."""
+    ar, ma, seasonal_ar, seasonal_ma = params
+    turn = 2 * np.pi * np.arange(GRID // 2 + 1) / GRID
+    gain = lambda c, lag: 1 + c * c + 2 * c * np.cos(lag * turn)
+    spectrum = gain(ma, 1) * gain(seasonal_ma, season) / (gain(-ar, 1) * gain(-seasonal_ar, season))
+    return np.fft.irfft(spectrum)[:count]
+
+
+def _covariance(gamma: np.ndarray, rows: int, columns: int, ahead: int = 0) -> np.ndarray:
+    """Covariances between observations 0..columns-1 and rows that start ``ahead`` places later."""
+    return gamma[np.abs(np.arange(rows)[:, None] + ahead - np.arange(columns))]
+
+
+@dataclass
+class ErrorFit:
+    """ARMA parameters, regression coefficients and the mean log likelihood of a fit."""
+
+    params: np.ndarray
+    beta: np.ndarray
+    likelihood: float
+
+
+def _evaluate(params: np.ndarray, w: np.ndarray, x: np.ndarray, season: int) -> ErrorFit:
+    n = len(w)
+    root = np.linalg.cholesky(_covariance(autocovariances(params, season, n), n, n))
+    white = np.linalg.solve(root, np.column_stack([w, x]))
+    beta = np.linalg.lstsq(white[:, 1:], white[:, 0], rcond=None)[0] if x.shape[1] else np.zeros(0)
+    variance = np.mean((white[:, 0] - white[:, 1:] @ beta) ** 2)
+    return ErrorFit(params, beta, -0.5 * np.log(max(variance, 1e-300)) - np.mean(np.log(np.diag(root))))
+
+
+def fit_errors(w: np.ndarray, x: np.ndarray, season: int = 12) -> ErrorFit:
+    """Maximum likelihood fit of a differenced series on differenced regressors (one column each, possibly none)."""
+    bounded = lambda free: LARGEST * np.tanh(free)
+    free = _nelder_mead(lambda p: -_evaluate(bounded(p), w, x, season).likelihood, np.zeros(4))
+    return _evaluate(bounded(free), w, x, season)
 
 
 def _nelder_mead(f, x0: np.ndarray, iters: int = 400, step: float = 0.3) -> np.ndarray:
@@ -68,7 +89,7 @@ def _nelder_mead(f, x0: np.ndarray, iters: int = 400, step: float = 0.3) -> np.n
                 best = simplex[0]
                 simplex = [best] + [best + 0.5 * (s - best) for s in simplex[1:]]
                 values = [values[0]] + [f(s) for s in simplex[1:]]
-        if np.std(values) < 1e-12 * (1.0 + abs(values[0])):
+        if np.std(values) < 1e-9 * (1.0 + abs(values[0])):
             break
     return simplex[int(np.argmin(values))]
 
@@ -87,36 +108,17 @@ def sarimax_forecast(y: np.ndarray, exog: np.ndarray | None, future_exog: np.nda
             base = [y[n - season + (h % season)] for h in range(steps)]
             return np.array(base, dtype=float), "seasonal_naive"
         return np.full(steps, y[-1] if n else np.nan), "last_value"
-    w = _difference(y, season)
-    beta = None
-    u = w
-    if exog is not None and exog.shape[1] > 0:
-        xd = np.column_stack([_difference(exog[:, j], season) for j in range(exog.shape[1])])
-        beta, *_ = np.linalg.lstsq(xd, w, rcond=None)
-        u = w - xd @ beta
-    scale = np.std(u) or 1.0
-    us = u / scale
-    params = _nelder_mead(lambda p: float(np.sum(_residuals(us, p, season) ** 2)), np.zeros(4))
-    phi, theta, sphi, stheta = np.tanh(params)
-    e = _residuals(us, params, season)
-    uu = list(us)
-    ee = list(e)
-    for _ in range(steps):
-        t = len(uu)
-        ar = phi * uu[t - 1] + sphi * uu[t - season] - phi * sphi * uu[t - season - 1]
-        ma = theta * ee[t - 1] + stheta * ee[t - season] + theta * stheta * ee[t - season - 1]
-        uu.append(ar + ma)
-        ee.append(0.0)
-    u_future = np.array(uu[len(us):]) * scale
-    if beta is not None and future_exog is not None:
-        full_x = np.vstack([exog, future_exog])
-        xd_full = np.column_stack([_difference(full_x[:, j], season) for j in range(full_x.shape[1])])
-        w_future = u_future + xd_full[-steps:] @ beta
-    else:
-        w_future = u_future
+    regressed = exog is not None and exog.shape[1] > 0
+    scale = np.std(_difference(y, season)) or 1.0
+    w = _difference(y, season) / scale
+    x = np.column_stack([_difference(c, season) for c in np.vstack([exog, future_exog]).T]) if regressed else np.zeros((len(w) + steps, 0))
+    size = np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    x = x / size
+    fit = fit_errors(w, x[: len(w)], season)
+    gamma = autocovariances(fit.params, season, len(w) + steps)
+    left = np.linalg.solve(_covariance(gamma, len(w), len(w)), w - x[: len(w)] @ fit.beta)
+    ahead = (_covariance(gamma, steps, len(w), len(w)) @ left + x[len(w) :] @ fit.beta) * scale
     hist = list(y)
-    for h in range(steps):
-        t = len(hist)
-        hist.append(w_future[h] + hist[t - 1] + hist[t - season] - hist[t - season - 1])
-    status = "ok" if exog is not None and exog.shape[1] > 0 else "ok_no_regressors"
-    return np.array(hist[n:]), status
+    for change in ahead:
+        hist.append(change + hist[-1] + hist[-season] - hist[-season - 1])
+    return np.array(hist[n:]), "ok" if regressed else "ok_no_regressors"

@@ -17,10 +17,16 @@ from messis.functions.regression import granger_one, rfe_ranking, var_order_one
 
 def aligned_pairs(target: DataFrame, drivers: DataFrame, keys: list[str], time: str = "month",
                   target_value: str = "demand", driver_key: str = "measure", value: str = "value") -> DataFrame:
-    """Rows (keys..., driver_key, time, y, x) where target and driver are both non-null."""
+    """Rows (keys..., driver_key, time, y, x) where target and driver are both non-null.
+
+    Without ``keys``, every driver also has a row that is otherwise null, so that one that shares no month with the target still gets its results.
+    """
     t = target.where(F.col(target_value).isNotNull()).select(*keys, time, F.col(target_value).alias("y"))
     d = drivers.where(F.col(value).isNotNull()).select(driver_key, time, F.col(value).alias("x"))
-    return t.join(d, time)
+    pairs = t.join(d, time)
+    if keys:
+        return pairs
+    return pairs.unionByName(drivers.select(driver_key).distinct(), allowMissingColumns=True)
 
 
 _GRANGER_SCHEMA = "n bigint, f_stat double, p_f double, chi2 double, p_chi2 double, lag int"
@@ -40,8 +46,9 @@ def granger_tests(pairs: DataFrame, group_keys: list[str], lags=range(1, 7), tim
     schema = ", ".join(f"`{k}` {key_types[k]}" for k in group_keys) + ", lag int, n bigint, f_stat double, p_f double, chi2 double, p_chi2 double"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
-        if len(pdf) <= min_rows:
+        group = pdf[group_keys].iloc[0]
+        pdf = pdf.dropna(subset=["y", "x"]).sort_values(time)
+        if min_rows and len(pdf) <= min_rows:
             return pd.DataFrame({c: [] for c in [*group_keys, "lag", "n", "f_stat", "p_f", "chi2", "p_chi2"]}).astype(
                 {"lag": "int32", "n": "int64", "f_stat": "float64", "p_f": "float64", "chi2": "float64", "p_chi2": "float64"}
             )
@@ -50,7 +57,7 @@ def granger_tests(pairs: DataFrame, group_keys: list[str], lags=range(1, 7), tim
         rows = granger_one(y, x, lags)
         out = pd.DataFrame(rows)
         for k in group_keys:
-            out[k] = pdf[k].iloc[0]
+            out[k] = group[k]
         return out[[*group_keys, "lag", "n", "f_stat", "p_f", "chi2", "p_chi2"]].astype(
             {"lag": "int32", "n": "int64", "f_stat": "float64", "p_f": "float64", "chi2": "float64", "p_chi2": "float64"}
         )
@@ -96,10 +103,11 @@ def var_order(pairs: DataFrame, key: str = "measure", max_order: int = 6, time:
     schema = f"`{key}` {key_type}, order int, aic double, bic double, hqic double, fpe double"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
+        driver = pdf[key].iloc[0]
+        pdf = pdf.dropna(subset=["y", "x"]).sort_values(time)
         rows = var_order_one(pdf["y"].to_numpy(float), pdf["x"].to_numpy(float), max_order)
         out = pd.DataFrame(rows)
-        out[key] = pdf[key].iloc[0]
+        out[key] = driver
         return out[[key, "order", "aic", "bic", "hqic", "fpe"]].astype(
             {"order": "int32", "aic": "float64", "bic": "float64", "hqic": "float64", "fpe": "float64"}
         )

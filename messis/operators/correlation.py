@@ -9,6 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the columns that hold numbers, in order."""
+    return [field.name for field in df.schema.fields if isinstance(field.dataType, NumericType)]
 
 
 def pearson(x, y) -> Column:
@@ -187,15 +193,15 @@ def correlation_ranking(
     )
 
 
-def spearman_matrix(wide: DataFrame, variables: list[str], time: str = "month") -> DataFrame:
+def spearman_matrix(wide: DataFrame, variables: list[str] | None = None) -> DataFrame:
     """Pairwise-complete Spearman correlation between every pair of columns.
 
-    ``wide`` has one row per time point and one column per variable (the
-    variable list is schema-sized, not data-sized). Each row is unpivoted into
+    ``wide`` has one row per time point and one column per variable; without a list of
+    ``variables`` these are all columns that hold numbers. Each row is unpivoted into
     its column pairs var1 < var2 with a literal array, incomplete pairs are
     dropped, and ranks are taken within each pair.
     """
-    names = sorted(variables)
+    names = sorted(numeric_columns(wide) if variables is None else variables)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
     if not pairs:
         schema = "var1 string, var2 string, n bigint, rho double"

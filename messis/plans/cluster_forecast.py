@@ -21,6 +21,7 @@ from messis.operators import causality, timeseries
 from messis.operators.panel import dense_panel, product_series
 from messis.plans.clusters import pattern_clusters
 from messis.plans.indicators import indicator_interpolation
+from messis.session import cut_lineage, scratch_path
 from messis.sources.tables import read_table, write_csv
 
 STEPS = 3
@@ -114,25 +115,14 @@ def allocate(cluster_fc: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
-# One chain per (session, data folder): the three queries below share it.
-_RUNS: dict = {}
-
-
 def _run(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RUNS:
-        _RUNS[key] = _build(spark, data_dir)
-    return _RUNS[key]
-
-
-def _build(spark: SparkSession, data_dir: str):
     sales = read_table(spark, data_dir, "product_sales")
     panel = dense_panel(sales)
-    clusters = product_clusters(spark, data_dir)
-    cseries = cluster_series(panel, clusters)
+    clusters = cut_lineage(product_clusters(spark, data_dir))
+    cseries = cut_lineage(cluster_series(panel, clusters))
     indicators = indicator_values(spark, data_dir)
-    drivers = cluster_drivers(cseries, indicators)
-    fc = forecast_clusters(cseries, indicators, drivers)
+    drivers = cut_lineage(cluster_drivers(cseries, indicators))
+    fc = cut_lineage(forecast_clusters(cseries, indicators, drivers))
     shares = recent_shares(panel, clusters)
     return clusters, drivers, fc, allocate(fc, shares)
 
@@ -150,23 +140,17 @@ def top_down_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_forecast_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole chain; with ``output_dir`` write clusters, drivers, cluster and product forecasts as CSV.
+    """Run the whole chain and write clusters, drivers, cluster forecasts and product forecasts as CSV.
 
-    Returns the cluster forecasts with the grand total as cluster ``total``.
+    They go to ``output_dir`` or a fresh folder under the session's checkpoint folder. Returns the cluster forecasts, read back,
+    with the grand total as cluster ``total``.
     """
     clusters, drivers, fc, alloc = _run(spark, data_dir)
-    total = fc.groupBy("ds", "step").agg(F.sum("y_pred").alias("y_pred"))
-    summary = fc.select(F.col("cluster").cast("string").alias("cluster"), "ds", "step", "y_pred").unionByName(
-        total.select(F.lit("total").alias("cluster"), "ds", "step", "y_pred")
-    )
-    if output_dir:
-        root = output_dir.rstrip("/")
-        write_csv(clusters.select(F.col("codigo").alias("produto"), "mean", "std", "acf12", "season_strength", "cluster"),
-                  f"{root}/product_clusters")
-        write_csv(drivers.select("cluster", F.col("measure").alias("variavel"), F.col("best_lag").alias("lag_ideal"),
-                                 "p_min"), f"{root}/drivers")
-        write_csv(summary, f"{root}/cluster_forecast")
-        write_csv(alloc.where(F.col("y_pred").isNotNull()), f"{root}/product_forecast")
-    return summary
-
-
+    total = fc.groupBy("ds", "step").agg(F.sum("y_pred").alias("y_pred")).withColumn("cluster", F.lit("total"))
+    summary = fc.select(F.col("cluster").cast("string").alias("cluster"), "ds", "step", "y_pred").unionByName(total)
+    root = (output_dir or scratch_path(spark, "cluster-forecast")).rstrip("/")
+    write_csv(clusters.select(F.col("codigo").alias("produto"), "mean", "std", "acf12", "season_strength", "cluster"), f"{root}/product_clusters")
+    write_csv(drivers.select("cluster", F.col("measure").alias("variavel"), F.col("best_lag").alias("lag_ideal"), "p_min"), f"{root}/drivers")
+    write_csv(alloc.where(F.col("y_pred").isNotNull()), f"{root}/product_forecast")
+    write_csv(summary, f"{root}/cluster_forecast")
+    return spark.read.schema(summary.schema).option("header", True).csv(f"{root}/cluster_forecast")

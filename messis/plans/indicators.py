@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from messis.functions.stl import stl_batch
 from messis.operators import causality, correlation
 from messis.operators.window import interpolate_linear
-from messis.operators.panel import calendar, total_monthly_demand
+from messis.operators.panel import calendar, product_month_demand, total_monthly_demand
 from messis.sources.indicators import indicator_values
-from messis.sources.tables import read_table
+from messis.sources.tables import read_table, save_output
 
 
 def demand_and_indicators(spark: SparkSession, data_dir: str):
@@ -49,18 +49,26 @@ def _measures(ind: DataFrame) -> list[str]:
     return sorted(r[0] for r in ind.select("measure").distinct().collect())
 
 
-def demand_indicator_wide(demand: DataFrame, ind: DataFrame, measures: list[str]) -> DataFrame:
-    """One row per sales month: demand and one column per measure (null where absent)."""
-    wide = ind.groupBy("month").pivot("measure", measures).agg(F.first("value"))
-    return demand.join(wide, "month", "left")
+def with_indicators(sales: DataFrame, ind: DataFrame, measures: list[str]) -> DataFrame:
+    """``sales``, of any grain that has a month, with one column per measure, null where a month has no value.
+
+    A measure with several values for one month would repeat sales rows or pick one at random, so that raises an error.
+    """
+    once = F.when(F.count("value") > 1, F.raise_error(F.concat(F.lit("several values in one month: "), F.max("measure")))).otherwise(F.max("value"))
+    months = ind.groupBy("month", "measure").agg(once.cast("double").alias("value"))
+    return sales.join(months.groupBy("month").pivot("measure", measures).agg(F.first("value")), "month", "left")
+
+
+def product_sales_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand of every product beside all economic indicators of that month."""
+    _, ind, sales = demand_and_indicators(spark, data_dir)
+    return with_indicators(product_month_demand(sales), ind, _measures(ind))
 
 
 def indicator_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman rho between every pair among D ('demand') and the indicators."""
     demand, ind, _ = demand_and_indicators(spark, data_dir)
-    measures = _measures(ind)
-    wide = demand_indicator_wide(demand, ind, measures)
-    return correlation.spearman_matrix(wide, ["demand", *measures])
+    return correlation.spearman_matrix(with_indicators(demand, ind, _measures(ind)))
 
 
 def indicator_long_over_sales_months(spark: SparkSession, data_dir: str, with_demand: bool = False) -> DataFrame:
@@ -223,10 +231,5 @@ def driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the indicator report; with ``output_dir`` write it there as Parquet (overwrite)."""
-    report = driver_report(spark, data_dir)
-    if output_dir:
-        path = f"{output_dir.rstrip('/')}/driver_report"
-        report.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    return report
+    """Build, write and return the table ``driver_report``."""
+    return save_output(driver_report(spark, data_dir), "driver_report", output_dir)
