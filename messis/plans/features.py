@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from messis.operators import forecast
 from messis.operators.profile import attach_scalars
 from messis.plans.clusters import label_branches
+from messis.session import cut_lineage
 from messis.sources.invoices import current_lines, with_utc_calendar
 from messis.sources.tables import read_table, save_output
 
@@ -21,12 +22,10 @@ def inverse_frequency_weights(df: DataFrame, key: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch cluster, rarity weight, lags 1/2/3/7 and rolling means 3/7 per (branch, product, month)."""
-    lines = with_utc_calendar(
-        current_lines(read_table(spark, data_dir, "invoice_lines"), columns=["dh_emi", "codfil", "cod", "qcom"])
-    ).where(
-        F.col("qcom").isNotNull()
-    )
-    monthly = lines.groupBy("codfil", "cod", "month").agg(F.sum("qcom").alias("y"))
+    current = current_lines(read_table(spark, data_dir, "invoice_lines"), columns=["dh_emi", "codfil", "cod", "qcom"])
+    # branches are clustered by line and series are monthly, so both start from the stored current lines
+    lines = cut_lineage(with_utc_calendar(current).where("qcom IS NOT NULL").select("codfil", "cod", "month", "qcom"))
+    monthly = cut_lineage(lines.groupBy("codfil", "cod", "month").agg(F.sum("qcom").alias("y")))
     weights = inverse_frequency_weights(monthly, "cod")
     clusters = label_branches(lines, 3).select("codfil", F.col("cluster").alias("branch_cluster"))
     series_key = F.concat_ws("\u0001", "codfil", "cod")
@@ -35,7 +34,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rolled = forecast.rolling_means(lagged, windows=(3, 7), key="_sid", time="month", value="y")
     return (
         rolled.join(weights, "cod")
-        .join(F.broadcast(clusters), "codfil", "left")
+        .join(clusters, "codfil", "left")
         .select(
             "codfil", "cod", "month", "y", "sample_weight",
             "lag_1", "lag_2", "lag_3", "lag_7", "rolling_mean_3", "rolling_mean_7",

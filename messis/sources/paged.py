@@ -33,27 +33,30 @@ def _next_link(body: str | None) -> str | None:
 
 def fetch_pages(keys: DataFrame, key: str, first_url: Callable[[str], str],
                 fetch: Callable[[str], tuple[int, str | None]], attempts: int = 3,
-                partitions: int | None = None, max_pages: int = 100000) -> DataFrame:
-    """Fetch every distinct key's pages; returns one row per page fetched."""
+                partitions: int | None = None) -> DataFrame:
+    """Fetch every distinct key's pages; returns one row per page fetched.
+
+    A link that leads back to a page of the same attempt counts as a failed page with status 508, so that a
+    service that runs in circles ends the attempt.
+    """
     distinct = keys.select(key).where(f"`{key}` is not null").distinct()
     parts = partitions or max(1, keys.sparkSession.sparkContext.defaultParallelism)
     distinct = distinct.repartition(parts, key)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for k in pdf[key].astype(str):
+                rows = []
                 for attempt in range(1, attempts + 1):
-                    url, page, ok = first_url(k), 1, True
-                    while url and page <= max_pages:
-                        status, body = fetch(url)
+                    url, seen, page, status = first_url(k), set(), 0, 200
+                    while url and status == 200:
+                        status, body = (508, None) if url in seen else fetch(url)
+                        seen.add(url)
+                        page += 1
                         rows.append((k, attempt, page, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(status), body))
-                        if status != 200:
-                            ok = False
-                            break
-                        url, page = _next_link(body), page + 1
-                    if ok:
+                        url = _next_link(body)
+                    if status == 200:
                         break
-            yield pd.DataFrame(rows, columns=["request_key", "attempt", "page_no", "fetched_at", "http_status", "body"])
+                yield pd.DataFrame(rows, columns=["request_key", "attempt", "page_no", "fetched_at", "http_status", "body"])
 
     return distinct.mapInPandas(run, PAGE_SCHEMA)

@@ -63,6 +63,14 @@ def test_paged_fetch_follows_links_and_retries(spark):
     assert status == {"1": "ok", "2": "empty", "3": "ok"}
 
 
+def test_service_that_runs_in_circles_fails(spark):
+    # made-up service whose second page links to the first one
+    fetch = lambda url: (200, json.dumps({"value": [], "odata.nextLink": "b" if url == "a" else "a"}))
+    pages = fetch_pages(spark.createDataFrame([("1",)], "k string"), "k", lambda k: "a", fetch, attempts=2, partitions=1)
+    assert sorted((r.attempt, r.page_no, r.http_status) for r in pages.collect()) == [(1, 1, 200), (1, 2, 200), (1, 3, 508), (2, 1, 200), (2, 2, 200), (2, 3, 508)]
+    assert [r.status for r in credit.key_status(pages).collect()] == ["failed"]
+
+
 def test_writers_round_trip(spark, sf001):
     df = spark.read.parquet(os.path.join(sf001, "crop_prices.parquet"))
     out = tempfile.mkdtemp(prefix="write-")
