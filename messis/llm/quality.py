@@ -63,7 +63,7 @@ class LatentNeighbours:
         weighted = self._weigh(counts)
         values, axes = np.linalg.eigh(weighted.T @ weighted)
         self.axes = axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
-        self.vectors, self.labels = self._place(weighted), labels
+        self.vectors, self.labels, self.share = self._place(weighted), labels, share
         self.votes = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean())).astype(np.float32)
 
     def _weigh(self, counts: np.ndarray) -> np.ndarray:
@@ -76,13 +76,14 @@ class LatentNeighbours:
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        """Share of label 1 in the weighted votes of each text's nearest neighbours."""
+        """Share of label 1 in the weighted votes of each text's nearest neighbours, or of all if it has no terms."""
         out = [np.zeros(0)]
         for _, offsets, data in text_pieces(column):
-            near = self._place(self._weigh(term_counts(offsets, data))) @ self.vectors.T
+            counts = term_counts(offsets, data)
+            near = self._place(self._weigh(counts)) @ self.vectors.T
             best = np.argpartition(-near, min(NEIGHBOURS, near.shape[1] - 1), axis=1)[:, :NEIGHBOURS]
             weight = np.maximum(np.take_along_axis(near, best, axis=1), 0.05) ** 8 * self.votes[best]
-            out.append((weight * self.labels[best]).sum(1) / weight.sum(1))
+            out.append(np.where(counts.any(axis=1), (weight * self.labels[best]).sum(1) / weight.sum(1), self.share))
         return np.concatenate(out)
 
 
@@ -98,7 +99,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     """Return (doc_id, score) for every row of ``docs`` (doc_id, text): how far its neighbours are good texts, from 0 to 1.
 
     Up to SAMPLE documents of each kind that ``labels`` (doc_id, quality) marks and that meet the condition ``learn`` on
-    doc_id are the neighbours. Null and empty texts have no terms and are equally near to all. Repeated rows keep a row
+    doc_id are the neighbours. Null and empty texts have no terms and score the share of good texts among the labelled ones. Repeated rows keep a row
     each, null ids are kept, and other columns are ignored. Without labels of both kinds every score is 0.5.
     """
     texts, marks, share = labelled_sample(docs, labels, "quality", SAMPLE, learn)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from messis.llm.attention import CONTINUATIONS, STARTS, AttentionModel
 from messis.llm.chat import format_conversations, parse, read_back, render
 from messis.llm.embedding_dedup import near_duplicate_vectors
 from messis.llm.language_model import text_probabilities
-from messis.llm.quality import document_quality
+from messis.llm.quality import LatentNeighbours, document_quality
 from messis.llm.toxicity import document_toxicity
 from messis.sources.tables import read_table
 
@@ -26,6 +27,16 @@ def test_held_out_labels_are_ranked(spark, sf001):
     assert _accuracy(spark, sf001, document_toxicity(spark, sf001), "toxic") > 0.8
 
 
+def test_text_without_terms_scores_the_share_of_good_ones():
+    """Made-up labelled texts, in two orders."""
+    rng = np.random.default_rng(1)
+    texts = ["".join(rng.choice(list("ab Z9"), 60)) for _ in range(60)]
+    labels = np.arange(60) % 3 // 2
+    for order in (np.arange(60), rng.permutation(60)):
+        model = LatentNeighbours([texts[i] for i in order], labels[order], 0.3)
+        assert np.allclose(model.scores(pa.array(["", None, "a"])), 0.3)
+
+
 def test_attention_probabilities_add_up_and_use_the_past():
     rng = np.random.default_rng(0)
     ids = np.concatenate([np.append(np.tile(rng.integers(0, 5) * 2 + np.array([0, 1]), 20), 10) for _ in range(200)])
