@@ -83,7 +83,9 @@ class LatentNeighbours:
             near = self._place(self._weigh(counts)) @ self.vectors.T
             best = np.argpartition(-near, min(NEIGHBOURS, near.shape[1] - 1), axis=1)[:, :NEIGHBOURS]
             weight = np.maximum(np.take_along_axis(near, best, axis=1), 0.05) ** 8 * self.votes[best]
-            out.append(np.where(counts.any(axis=1), (weight * self.labels[best]).sum(1) / weight.sum(1), self.share))
+            # sums in single precision can pass 1 by a rounding error
+            votes = np.minimum((weight * self.labels[best]).sum(1) / weight.sum(1), 1.0)
+            out.append(np.where(counts.any(axis=1), votes, self.share))
         return np.concatenate(out)
 
 

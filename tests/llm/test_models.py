@@ -18,7 +18,7 @@ from messis.sources.tables import read_table
 def _accuracy(spark, data_dir, scores, label):
     rows = scores.join(read_table(spark, data_dir, "labels"), "doc_id").where("held_out").select("score", label).collect()
     good, bad = ([r.score for r in rows if r[label] == value] for value in (1, 0))
-    assert good and bad
+    assert good and bad and 0 <= min(good + bad) and max(good + bad) <= 1
     return np.mean([[(a > b) + 0.5 * (a == b) for b in bad] for a in good])
 
 
