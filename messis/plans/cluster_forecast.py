@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from messis.functions.sarima import sarimax_forecast
-from messis.operators import causality, timeseries
-from messis.operators.panel import dense_panel, product_series
-from messis.plans.clusters import pattern_clusters
+from messis.operators import causality
+from messis.operators.panel import product_series, series_rows
+from messis.plans.clusters import pattern_clusters, pattern_features
 from messis.plans.indicators import indicator_interpolation
 from messis.session import cut_lineage, scratch_path
 from messis.sources.tables import read_table, write_csv
@@ -28,10 +28,9 @@ STEPS = 3
 MIN_ROWS_WITH_DRIVERS = 18
 
 
-def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(codigo, mean, std, acf12, season_strength, cluster)."""
-    series, _ = product_series(read_table(spark, data_dir, "product_sales"))
-    feats = timeseries.temporal_features(series, "codigo", 24)
+def product_clusters(series: DataFrame) -> DataFrame:
+    """(codigo, mean, std, acf12, season_strength, cluster) of dense monthly series."""
+    feats = pattern_features(series)
     labels = pattern_clusters(feats)
     return feats.join(labels.select("codigo", "cluster"), "codigo")
 
@@ -116,9 +115,10 @@ def allocate(cluster_fc: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str):
-    sales = read_table(spark, data_dir, "product_sales")
-    panel = dense_panel(sales)
-    clusters = cut_lineage(product_clusters(spark, data_dir))
+    series, months = product_series(read_table(spark, data_dir, "product_sales"))
+    series = cut_lineage(series)
+    panel = series_rows(series, months)
+    clusters = cut_lineage(product_clusters(series))
     cseries = cut_lineage(cluster_series(panel, clusters))
     indicators = indicator_values(spark, data_dir)
     drivers = cut_lineage(cluster_drivers(cseries, indicators))

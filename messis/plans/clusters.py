@@ -70,6 +70,11 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster.elbow(z, ["mean_z", "std_z", "n_z"], range(1, 11))
 
 
+def pattern_features(series: DataFrame) -> DataFrame:
+    """Temporal features of each product, stored because clustering reads them several times and each decomposition is costly."""
+    return cut_lineage(timeseries.temporal_features(series, "codigo", 24))
+
+
 def pattern_clusters(features: DataFrame, key: str = "codigo") -> DataFrame:
     """k-means on standardised temporal features: k = 3 with 6+ entities, else min(2, count)."""
     count = features.count()
@@ -85,5 +90,4 @@ def pattern_clusters(features: DataFrame, key: str = "codigo") -> DataFrame:
 def cluster_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products grouped into (up to) three temporal-pattern clusters."""
     series, _ = product_series(read_table(spark, data_dir, "product_sales"))
-    feats = timeseries.temporal_features(series, "codigo", 24)
-    return pattern_clusters(feats)
+    return pattern_clusters(pattern_features(cut_lineage(series)))
