@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
 from messis.operators import timeseries
 from messis.plans import cluster_forecast, clusters
-from messis.sources import invoices
 
 
 @pytest.mark.parametrize("query", [clusters.cluster_by_pattern, cluster_forecast.top_down_allocation])
@@ -30,3 +27,15 @@ def test_each_series_is_decomposed_once(spark, sf0001, monkeypatch, query):
     query(spark, sf0001).collect()
     products = spark.read.parquet(f"{sf0001}/product_sales.parquet").where("codigo is not null").select("codigo").distinct().count()
     assert count.value == products
+
+
+def test_series_are_spread_after_an_aggregation_by_the_same_key(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = spark.sparkContext.defaultParallelism * 2
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        series = spark.range(500).groupBy((F.col("id") % 100).alias("key")).agg(F.collect_list(F.col("id").cast("double")).alias("y"))
+        kept = timeseries.spread(series, "key").mapInPandas(lambda batches: batches, series.schema)
+        assert kept.rdd.getNumPartitions() == parts
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
