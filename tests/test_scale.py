@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from messis.operators import timeseries
 from messis.plans import cluster_forecast, clusters
+from messis.sources import invoices
 
 
 @pytest.mark.parametrize("query", [clusters.cluster_by_pattern, cluster_forecast.top_down_allocation])
@@ -39,3 +42,13 @@ def test_series_are_spread_after_an_aggregation_by_the_same_key(spark):
         assert kept.rdd.getNumPartitions() == parts
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_large_line_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(invoices, "LINES_PER_TASK", 50)
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, day + dt.timedelta(days=v), f"{i}-{v}") for i in range(500) for v in range(1 + i % 3)]
+    table = spark.createDataFrame(rows + rows[::7], "line_id long, received_at timestamp, xprod string")
+    current = invoices.current_lines(table)
+    assert current.rdd.getNumPartitions() == -(-table.count() // 50)
+    assert sorted((r.line_id, r.xprod) for r in current.collect()) == [(i, f"{i}-{i % 3}") for i in range(500)]
