@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -142,6 +143,18 @@ def test_repeats_of_other_lengths_match_every_window(docs, texts, length):
     assert Counter((r.row.doc_id, tuple((x.start, x.end) for x in r.removed)) for r in found) == want
 
 
+def test_finished_steps_leave_no_shuffle_files(spark, docs):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = files()
+    found = remove_repeats(docs)
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert found.count() == docs.count()
+
+
 def test_deep_shallow_sort():
     rng = random.Random(1)
     strings = list({bytes(rng.choices(b"\x00ab", k=rng.randint(0, 60))) for _ in range(400)} | {b"a" * n for n in range(40)})
