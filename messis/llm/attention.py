@@ -27,12 +27,20 @@ def _distances() -> tuple[np.ndarray, np.ndarray]:
     return np.clip(back, 0, REACH), (back >= 0) & (back <= REACH)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """Softmax over the last axis, in place."""
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
+def _exp(x: np.ndarray) -> np.ndarray:
+    """Exponentials in place, kept in range."""
+    np.minimum(x, np.float32(80), out=x)
+    return np.exp(x, out=x)
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which is short: a product with ones is faster than a reduction."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)).reshape(*x.shape[:-1], 1)
+
+
+def _contexts(x: np.ndarray) -> np.ndarray:
+    """Each block but the first with the one before it, as a view of ``x`` (blocks, REACH, width)."""
+    return np.lib.stride_tricks.as_strided(x, (len(x) - 1, 2 * REACH, x.shape[2]), x.strides)
 
 
 def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,12 +57,11 @@ def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, goes_on
 
 
-def _by_group(classes: np.ndarray, rows: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """The rows of each group that occurs."""
-    group = (classes[rows] // MEMBERS).astype(np.int16)
-    order = np.argsort(group, kind="stable")
+def _by_group(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of the positions by group, and the groups that occur with their places in this order."""
+    group = (classes // MEMBERS).astype(np.int16)
     cuts = np.concatenate(([0], np.cumsum(np.bincount(group, minlength=STARTS + CONTINUATIONS))))
-    return [(g, rows[order[cuts[g] : cuts[g + 1]]]) for g in range(len(cuts) - 1) if cuts[g + 1] > cuts[g]]
+    return np.argsort(group, kind="stable"), [(g, slice(cuts[g], cuts[g + 1])) for g in range(len(cuts) - 1) if cuts[g + 1] > cuts[g]]
 
 
 class AttentionModel:
@@ -123,50 +130,42 @@ class AttentionModel:
         return inputs.reshape(-1, REACH), place, goes_on
 
     def score(self, ids: np.ndarray, sizes: np.ndarray, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log probability of each id given those before it, and of the event that a word starts there.
-
-        The same model as in training, without what only the gradient needs: vectors are looked up once and
-        the context of a block is a view of them, and exponentials stay in range without subtracting maxima.
-        """
+        """Natural log probability of each id given those before it, and of the event that a word starts there."""
         inputs, place, goes_on = self._blocks(ids, sizes)
         hidden = np.empty((inputs.size, WIDTH), np.float32)
         table, near, head, members, bias, shares = self.weights
-        queries, keys, values, rest = (np.ascontiguousarray(table[:, i * WIDTH : (i + 1) * WIDTH]) for i in range(4))
-        queries *= np.float32(WIDTH**-0.5)
         back, seen = _distances()
         near = np.where(seen, near[back], _NEVER)
         inputs = np.concatenate([np.zeros((1, REACH), np.int32), inputs])
         for at in range(0, len(goes_on), batch):
-            rows = inputs[at : at + batch + 1]
-            n = len(rows) - 1
-            context = [np.lib.stride_tricks.as_strided(x, (n, 2 * REACH, WIDTH), (REACH * WIDTH * 4, WIDTH * 4, 4)) for x in (keys[rows.ravel()], values[rows.ravel()])]
-            looks = queries[rows[1:]] @ context[0].transpose(0, 2, 1)
+            rows = table.take(inputs[at : at + batch + 1], 0)
+            queries, keys, values, rest = np.split(rows, 4, axis=2)
+            looks = (queries[1:] * np.float32(WIDTH**-0.5)) @ _contexts(keys).transpose(0, 2, 1)
             looks += near
-            np.exp(looks, out=looks)
-            looks[~goes_on[at : at + n], :, :REACH] = 0
-            out = looks @ context[1]
-            out /= looks.sum(-1, keepdims=True)
-            out += rest[rows[1:]]
-            hidden[at * REACH : (at + n) * REACH] = out.reshape(-1, WIDTH)
-        hidden = hidden[place]
+            _exp(looks)[~goes_on[at : at + batch], :, :REACH] = 0
+            out = looks @ _contexts(values)
+            out /= _sums(looks)
+            out += rest[1:]
+            hidden[at * REACH : at * REACH + out.size // WIDTH] = out.reshape(-1, WIDTH)
         classes = self.classes[ids]
-        scores, starts = self.share[ids], np.empty(len(ids), np.float32)
+        order, groups = _by_group(classes)
+        hidden, classes = hidden.take(place[order], 0), classes[order]
+        scores, starts = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
         kinds = np.ones((STARTS + CONTINUATIONS, 2), np.float32)
         kinds[STARTS:, 0] = 0
-        for at in range(0, len(ids), 4096):
-            part = slice(at, at + 4096)
-            logits = hidden[part] @ head + bias
-            scores[part] += logits[np.arange(len(logits)), classes[part] // MEMBERS]
-            sums = np.log(np.exp(logits, out=logits) @ kinds)
-            scores[part] -= sums[:, 1]
-            starts[part] = sums[:, 0] - sums[:, 1]
-        for group, rows in _by_group(classes, np.arange(len(ids))):
-            for at in range(0, len(rows), 4096):
-                own = rows[at : at + 4096]
-                logits = hidden[own] @ members[group] + shares[group]
-                picked = logits[np.arange(len(own)), classes[own] % MEMBERS]
-                scores[own] += picked - np.log(np.exp(logits, out=logits).sum(1))
-        return scores, starts
+        for group, own in groups:
+            for at in range(own.start, own.stop, 4096):
+                part = slice(at, min(at + 4096, own.stop))
+                logits = hidden[part] @ head + bias
+                picked = logits[:, group].copy()
+                sums = np.log(_exp(logits) @ kinds)
+                starts[part] = sums[:, 0] - sums[:, 1]
+                logits = hidden[part] @ members[group] + shares[group]
+                picked += logits[np.arange(len(logits)), classes[part] % MEMBERS]
+                scores[part] = picked - sums[:, 1] - np.log(_sums(_exp(logits))[:, 0])
+        found = np.empty((2, len(ids)), np.float32)
+        found[0, order], found[1, order] = scores, starts
+        return found[0] + self.share[ids], found[1]
 
 
 class Learner:
@@ -200,54 +199,66 @@ class Learner:
         table, near, head, members, bias, shares = self.model.weights
         back, seen = _distances()
         scale = np.float32(WIDTH**-0.5)
-        rows = table[inputs]
-        queries, keys, values, rest = (np.ascontiguousarray(rows[..., i * WIDTH : (i + 1) * WIDTH]) for i in range(4))
-        queries = queries[1:] * scale
-        keys, values = (np.concatenate([x[:-1], x[1:]], axis=1) for x in (keys, values))
+        rows = table.take(inputs, 0)
+        queries, keys, values, rest = np.split(rows, 4, axis=2)
+        queries, keys, values = queries[1:] * scale, _contexts(keys), _contexts(values)
         looks = queries @ keys.transpose(0, 2, 1)
         looks += np.where(seen, near[back], _NEVER)
-        looks[~goes_on, :, :REACH] = _NEVER
-        looks = _softmax(looks)
-        flat = (rest[1:] + looks @ values).reshape(-1, WIDTH)
+        _exp(looks)[~goes_on, :, :REACH] = 0
+        looks /= _sums(looks)
+        flat = looks @ values
+        flat += rest[1:]
 
         known = np.flatnonzero(wanted >= 0)
+        order, groups = _by_group(wanted[known])
+        known = known[order]
+        wanted = wanted[known]
         each = np.float32(1 / len(known))
-        error = _softmax(flat @ head + bias)
-        error[known, wanted[known] // MEMBERS] -= 1
-        error[wanted < 0] = 0
-        error *= each
-        d_flat = error @ head.T
+        own = flat.reshape(-1, WIDTH).take(known, 0)
+        error = _exp(own @ head + bias)
+        error *= each / _sums(error)
+        error[np.arange(len(known)), wanted // MEMBERS] -= each
+        d_own = error @ head.T
         d_members, d_shares = np.zeros_like(members), np.zeros_like(shares)
-        for group, at in _by_group(wanted, known):
-            own = flat[at]
-            inner = _softmax(own @ members[group] + shares[group])
-            inner[np.arange(len(at)), wanted[at] % MEMBERS] -= 1
-            inner *= each
-            d_flat[at] += inner @ members[group].T
-            d_members[group], d_shares[group] = own.T @ inner, inner.sum(0)
-
-        d_hidden = d_flat.reshape(-1, REACH, WIDTH)
+        for group, at in groups:
+            inner = _exp(own[at] @ members[group] + shares[group])
+            inner *= each / _sums(inner)
+            inner[np.arange(len(inner)), wanted[at] % MEMBERS] -= each
+            d_own[at] += inner @ members[group].T
+            d_members[group], d_shares[group] = own[at].T @ inner, np.ones(len(inner), np.float32) @ inner
+
+        d_hidden = np.zeros_like(flat)
+        d_hidden.reshape(-1, WIDTH)[known] = d_own
         d_looks = d_hidden @ values.transpose(0, 2, 1)
-        d_looks -= (d_looks * looks).sum(-1, keepdims=True)
+        d_looks -= np.einsum("ijk,ijk->ij", d_looks, looks)[..., None]
         d_looks *= looks
-        d_rows = np.zeros_like(rows)
-        d_rows[1:, :, :WIDTH] = d_looks @ keys * scale
+        d_rows = np.empty_like(rows)
+        d_rows[0] = 0
+        np.multiply(d_looks @ keys, scale, out=d_rows[1:, :, :WIDTH])
         d_rows[1:, :, 3 * WIDTH :] = d_hidden
         for i, d in ((1, d_looks.transpose(0, 2, 1) @ queries), (2, looks.transpose(0, 2, 1) @ d_hidden)):
+            d_rows[1:, :, i * WIDTH : (i + 1) * WIDTH] = d[:, REACH:]
             d_rows[:-1, :, i * WIDTH : (i + 1) * WIDTH] += d[:, :REACH]
-            d_rows[1:, :, i * WIDTH : (i + 1) * WIDTH] += d[:, REACH:]
         where = inputs.ravel().astype(np.int16)
         order = np.argsort(where, kind="stable")
-        heads = np.flatnonzero(np.diff(where[order], prepend=-1))
-        d_table = np.add.reduceat(d_rows.reshape(-1, 4 * WIDTH)[order], heads)
+        where = where[order]
+        heads = np.flatnonzero(np.diff(where, prepend=-1))
+        # two neighbouring numbers are added at once, as the parts of a complex one
+        d_table = np.add.reduceat(d_rows.reshape(-1, 4 * WIDTH).take(order, 0).view(np.complex64), heads).view(np.float32)
         d_near = np.bincount(back[seen], d_looks.sum(0)[seen], REACH + 1).astype(np.float32)
 
         self.steps += 1
         every = slice(None)
-        changes = (where[order][heads], d_table), (every, d_near), (every, flat.T @ error), (every, d_members), (every, error.sum(0)), (every, d_shares)
+        changes = (where[heads], d_table), (every, d_near), (every, own.T @ error), (every, d_members), (every, np.ones(len(own), np.float32) @ error), (every, d_shares)
         for w, (at, d), (mean, square) in zip(self.model.weights, changes, self.moments, strict=True):
             m, v = mean[at], square[at]
-            m = m + np.float32(0.1) * (d - m)
-            v = v + np.float32(0.01) * (d * d - v)
+            m += np.float32(0.1) * (d - m)
+            d *= d
+            v += np.float32(0.01) * (d - v)
             mean[at], square[at] = m, v
-            w[at] -= np.float32(rate / (1 - 0.9**self.steps)) * m / (np.sqrt(v / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))
+            step = v / np.float32(1 - 0.99**self.steps)
+            np.sqrt(step, out=step)
+            step += np.float32(1e-8)
+            np.divide(m, step, out=step)
+            step *= np.float32(rate / (1 - 0.9**self.steps))
+            w[at] -= step

@@ -9,6 +9,7 @@ are joined by a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,35 +55,35 @@ class Subwords:
         """Find the ids of words that are new; ``first`` is a place of each name among the words."""
         if len(self.words) > RECENT:
             self._forget()
-        new = self.words[np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)] != names
+        at = np.searchsorted(self.words, names)
+        new = self.words[np.minimum(at, len(self.words) - 1)] != names
         encode = encoding(self.path).encode_ordinary
         spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
         found = [encode(" " + data[a:b].decode("utf-8", "replace")) for a, b in spans]
         if found:
-            sizes = np.array([len(x) for x in found])
-            merged = np.concatenate([self.words, names[new]])
-            order = np.argsort(merged, kind="stable")
-            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(sizes) - sizes])[order]
-            self.words, self.sizes = merged[order], np.concatenate([self.sizes, sizes])[order]
-            self.ids = np.concatenate([self.ids, *found])
-
-    def _ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of remembered words, and how many each has."""
-        at = np.searchsorted(self.words, hashes)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.first = np.insert(self.first, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.words, self.sizes = np.insert(self.words, at[new], names[new]), np.insert(self.sizes, at[new], sizes)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))])
+
+    def _ids(self, names: np.ndarray, which: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the remembered words ``names[which]``, and how many each has."""
+        at = np.searchsorted(self.words, names)[which]
         sizes = self.sizes[at]
         return self.ids[np.repeat(self.first[at], sizes) + spread(sizes)], sizes
 
-    def sequence(self, words: Words, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts with an end mark after each, ids per word or mark, and the word hashes with END among them."""
-        self._remember(*np.unique(words.hashes, return_index=True), words, data)
-        hashes = np.insert(words.hashes, words.bounds[1:], END)
-        return *self._ids(hashes), hashes
+    def sequence(self, words: Words, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts with an end mark after each, ids per word or mark, distinct hashes of these, and which of them each has."""
+        names, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        self._remember(names, first, words, data)
+        names, which = np.append(names, END), np.insert(which, words.bounds[1:], len(names))
+        return *self._ids(names, which), names, which
 
     def count(self, words: Words, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct word hashes, how often each occurs, and how often each id does; without end marks."""
         names, first, counts = np.unique(words.hashes, return_index=True, return_counts=True)
         self._remember(names, first, words, data)
-        ids, sizes = self._ids(names)
+        ids, sizes = self._ids(names, slice(None))
         return names, counts, np.bincount(ids, np.repeat(counts, sizes), self.end + 1)
 
 
@@ -158,7 +159,7 @@ def _learn(shared, parts: int, passes: int, rate: float):
         for batch in batches:
             for _, offsets, data in text_pieces(batch["text"]):
                 words = find_words(offsets, data, NOT_SPACE)
-                ids, each, _ = subwords.sequence(words, LOWER[data].tobytes())
+                ids, each, *_ = subwords.sequence(words, LOWER[data].tobytes())
                 sizes = np.diff(np.cumsum(each)[np.cumsum(np.diff(words.bounds) + 1) - 1], prepend=0)
                 for _ in range(passes):
                     learner.learn(ids, sizes, rate)
@@ -214,12 +215,12 @@ def _score(shared, tasks: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, path, frequent, total, distinct = shared.value
-        subwords = Subwords(path)
+        subwords, listed = Subwords(path), np.ascontiguousarray(frequent["word"])
         for batch in batches:
             keys = batch["row_key"].to_numpy()
             for row, offsets, data in text_pieces(batch["text"]):
                 words = find_words(offsets, data, NOT_SPACE)
-                ids, sizes, hashes = subwords.sequence(words, LOWER[data].tobytes())
+                ids, sizes, hashes, which = subwords.sequence(words, LOWER[data].tobytes())
                 n_words = np.diff(words.bounds) + 1
                 last = np.cumsum(n_words)
                 ends = np.cumsum(sizes)
@@ -227,9 +228,9 @@ def _score(shared, tasks: int):
                 follows = np.append(starts[ends[:-1]], np.float32(0))
                 follows[last - 1] = 0
                 said = np.add.reduceat(scores, ends - sizes) - starts[ends - sizes] + follows
-                at = np.minimum(np.searchsorted(frequent["word"], hashes), len(frequent) - 1)
-                known = frequent["word"][at] == hashes
-                base, mixed = _mixed(frequent["count"][at], said, total, distinct)
+                at = np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)
+                known = (listed[at] == hashes)[which]
+                base, mixed = _mixed(frequent["count"][at][which], said, total, distinct)
                 text = np.repeat(np.arange(len(n_words)), n_words)
                 n = len(n_words)
                 sums = [np.bincount(text[known], x[known], n).astype(np.float64) for x in (np.ones(len(text)), base, mixed)]
@@ -237,7 +238,7 @@ def _score(shared, tasks: int):
                 columns = [batch["doc_id"].slice(row, n), batch["row_key"].slice(row, n), pa.array(n_words), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), none.cast(pa.int64()), none.cast(pa.binary())]
                 yield pa.record_batch(columns, names=names)
                 rare = np.empty(int((~known).sum()), _RARE)
-                rare["word"], rare["row"], rare["score"] = hashes[~known], keys[row + text[~known]], said[~known]
+                rare["word"], rare["row"], rare["score"] = hashes[which[~known]], keys[row + text[~known]], said[~known]
                 full, blobs = _blobs(rare, tasks)
                 yield pa.record_batch([*(pa.nulls(len(full), kind) for kind in kinds[:6]), pa.array(full, pa.int64()), pa.array(blobs, pa.binary())], names=names)
 

@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from messis.llm.attention import CONTINUATIONS, STARTS, AttentionModel
+from messis.llm.arrays import LOWER, NOT_SPACE, find_words, text_pieces
+from messis.llm.attention import CONTINUATIONS, STARTS, AttentionModel, Learner
 from messis.llm.chat import format_conversations, parse, read_back, render
 from messis.llm.embedding_dedup import near_duplicate_vectors
-from messis.llm.language_model import text_probabilities
+from messis.llm.language_model import END, Subwords, text_probabilities
 from messis.llm.quality import LatentNeighbours, document_quality
 from messis.llm.toxicity import document_toxicity
+from messis.llm.vocabulary import vocabulary_path
 from messis.sources.tables import read_table
 
 
@@ -50,6 +52,31 @@ def test_attention_probabilities_add_up_and_use_the_past():
     assert np.allclose(both[:12], both[12:], atol=1e-4)
 
 
+def test_each_distinct_word_is_looked_up_once():
+    # Made-up texts, the second of them empty.
+    (_, offsets, data), = text_pieces(pa.array(["the house, the Water", "", "water the the"]))
+    words = find_words(offsets, data, NOT_SPACE)
+    ids, sizes, names, which = Subwords(vocabulary_path()).sequence(words, LOWER[data].tobytes())
+    assert len(names) == len(set(names.tolist())) == 4
+    assert names[which].tolist() == [*words.hashes[:4], END, END, *words.hashes[4:], END]
+    assert len(ids) == sizes.sum() and len(sizes) == len(which)
+
+
+def test_learning_follows_the_slope_of_the_probability():
+    rng = np.random.default_rng(3)
+    ids, sizes = rng.integers(0, 40, 300) ** 2 // 40, np.array([0, 1, 8, 9, 282])
+    model = AttentionModel.untrained(np.bincount(ids, minlength=41), np.arange(41) % 2 == 0, 40)
+    learner = Learner(model.copy())
+    learner.learn(ids, sizes, 0.01)
+    for i, (mean, _) in enumerate(learner.moments):
+        slope, ends = 10 * mean, []
+        for way in (0.01, -0.01):
+            moved = model.copy()
+            moved.weights[i] += np.float32(way / np.linalg.norm(slope)) * slope
+            ends.append(-moved.score(ids, sizes)[0].astype(np.float64).mean())
+        assert np.isclose((ends[0] - ends[1]) / 0.02, np.linalg.norm(slope), rtol=0.02)
+
+
 def test_language_model_learns_from_all_documents(spark):
     # Made-up corpus: most documents repeat common words. The few that a sample by hashed id takes last hold word pairs of their own.
     rng = np.random.default_rng(4)
